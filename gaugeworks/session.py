@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,3 +53,45 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`shared_dir`."""
     return os.path.join(shared_dir(spark), "gaugeworks", job, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder.
+
+    An existing setting is kept. Only when the session names none is one set,
+    under the shared folder of :func:`shared_dir`.
+    """
+    ship_package(spark)
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
+        spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs).
+
+    Deployments normally install the package on every node; this also covers
+    sessions that only have it on the driver's path, by adding a zip of it with
+    ``addPyFile``, once per application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    if "://" in base:
+        base = tempfile.gettempdir()
+    out_dir = os.path.join(base, "gaugeworks", "pyfiles", app)
+    os.makedirs(out_dir, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(out_dir, "gaugeworks"), "zip",
+                                  os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
