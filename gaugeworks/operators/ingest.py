@@ -83,8 +83,7 @@ def _describe_lenient(bodies, topics):
     return describe_payloads(bodies, topics)
 
 
-def _variant_kind(e: Column) -> Column:
-    s = F.schema_of_variant(e)
+def _variant_kind(e: Column, s: Column) -> Column:
     return (F.when(e.isNull(), F.lit("absent"))
             .when(s == "VOID", F.lit("null"))
             .when(s == "STRING", F.lit("string"))
@@ -94,35 +93,43 @@ def _variant_kind(e: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
-def _jvm_description(v: Column, topic: Column) -> list[Column]:
+def _jvm_description(df: DataFrame) -> DataFrame:
+    """Describe the Variant ``__v`` of every row of ``df``.
+
+    Each key's value and its type name are projected once, so the
+    expressions that follow read columns instead of walking the Variant again
+    in every branch.
+    """
+    v = F.col("__v")
+    step = df.select("*", *[F.variant_get(v, f"$.{k}", "variant").alias(f"__e_{k}") for k in READING_KEYS])
+    step = step.select("*", *[F.schema_of_variant(F.col(f"__e_{k}")).alias(f"__s_{k}") for k in READING_KEYS])
     cols = []
     kinds = {}
     for k in READING_KEYS:
-        e = F.variant_get(v, f"$.{k}", "variant")
-        kind = _variant_kind(e)
-        kinds[k] = kind
-        text = (F.when(kind == "string", F.variant_get(v, f"$.{k}", "string"))
-                .when(~kind.isin("absent", "null"), F.to_json(e)))
+        e, s = F.col(f"__e_{k}"), F.col(f"__s_{k}")
+        kind = _variant_kind(e, s)
+        kinds[k] = F.col(f"{k}_kind")
+        text = (F.when(s == "STRING", F.variant_get(e, "$", "string"))
+                .when(e.isNotNull() & (s != "VOID"), F.to_json(e)))
         cols += [kind.alias(f"{k}_kind"), text.alias(f"{k}_text")]
+    step = step.select("*", *cols)
+    more = []
     for k in MEASURE_KEYS:
-        cols.append(F.when(kinds[k] == "number", F.try_variant_get(v, f"$.{k}", "double"))
+        more.append(F.when(kinds[k] == "number", F.try_variant_get(F.col(f"__e_{k}"), "$", "double"))
                     .alias(f"{k}_num"))
-    cols.append(F.when(kinds["signal_strength"] == "number",
-                       F.try_variant_get(v, "$.signal_strength", "bigint")).alias("signal_strength_int"))
-    dk, dt = kinds["device_id"], F.variant_get(v, "$.device_id", "string")
+    more.append(F.when(kinds["signal_strength"] == "number",
+                       F.try_variant_get(F.col("__e_signal_strength"), "$", "bigint")).alias("signal_strength_int"))
+    dk, dt = kinds["device_id"], F.col("device_id_text")
     device_key = (F.when(dk == "absent", F.lit("unknown")).when(dk == "null", F.lit("None"))
-                  .when(dk == "string", dt)
-                  .when(dk == "boolean", F.when(F.to_json(F.variant_get(v, "$.device_id", "variant")) == "true",
-                                                F.lit("True")).otherwise(F.lit("False")))
-                  .otherwise(F.to_json(F.variant_get(v, "$.device_id", "variant"))))
-    meta = F.variant_get(v, "$.metadata", "variant")
-    mk = kinds["metadata"]
+                  .when(dk == "boolean", F.when(dt == "true", F.lit("True")).otherwise(F.lit("False")))
+                  .otherwise(dt))
+    meta, mk, topic = F.col("__e_metadata"), kinds["metadata"], F.col("topic")
     merged = (F.when(mk == "absent", F.to_json(F.create_map(F.lit("mqtt_topic"), topic)))
               .when(mk == "object", F.to_json(F.map_concat(
                   F.map_filter(meta.cast("map<string,variant>"), lambda key, _: key != F.lit("mqtt_topic")),
                   F.create_map(F.lit("mqtt_topic"), topic.cast("variant"))))))
-    cols += [device_key.alias("device_key"), merged.alias("metadata_merged")]
-    return cols
+    more += [device_key.alias("device_key"), merged.alias("metadata_merged")]
+    return step.select("*", *more)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -137,14 +144,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             .withColumn("body", F.try_validate_utf8(F.col("payload").cast("string")))
             .withColumn("__v", F.try_parse_json("body")))
     keep = ["seq", "topic", "payload", "arrival_ts", "body"]
-    strict = base.where(F.col("__v").isNotNull())
-    is_obj = F.schema_of_variant("__v").startswith("OBJECT")
+    strict = _jvm_description(base.where(F.col("__v").isNotNull()))
+    is_obj = F.col("__v_schema").startswith("OBJECT")
+    strict = strict.withColumn("__v_schema", F.schema_of_variant("__v"))
+    desc_cols = [c for c in FIELD_COLUMNS if c not in ("accepted", "reason")]
     strict = strict.select(*keep, is_obj.alias("accepted"),
                            F.when(~is_obj, F.lit("not_object")).alias("reason"),
-                           *_jvm_description(F.col("__v"), F.col("topic")))
-    desc_cols = [c for c in FIELD_COLUMNS if c not in ("accepted", "reason")]
-    strict = strict.select(*keep, "accepted", "reason",
-                           *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in desc_cols])
+                           *[F.when(is_obj, F.col(c)).alias(c) for c in desc_cols])
     lenient = (base.where(F.col("__v").isNull() & F.col("body").isNotNull())
                .withColumn("__d", _describe_lenient(F.col("body"), F.col("topic")))
                .select(*keep, *[F.col(f"__d.{c}").alias(c) for c in FIELD_COLUMNS]))

@@ -11,7 +11,7 @@ from ..functions.loose_values import safe_float as safe_float_expr
 from ..functions.loose_values import safe_int as safe_int_expr
 from ..operators import ingest as I
 from ..operators import rate_limits as RL
-from ..session import ensure_checkpoint_dir
+from ..session import durable, ensure_checkpoint_dir
 from .ingest import ingest_messages
 from .ingest import ingestion_metrics as metrics_of
 
@@ -47,13 +47,13 @@ def _accepted(spark, root):
 
 def device_rate_limit(spark, root):
     ensure_checkpoint_dir(spark)
-    acc = _accepted(spark, root).select("seq", "device_key", "arrival_ts").checkpoint()
+    acc = durable(_accepted(spark, root).select("seq", "device_key", "arrival_ts"))
     return RL.device_rate_limit(acc)
 
 
 def global_rate_limit(spark, root):
     ensure_checkpoint_dir(spark)
-    acc = _accepted(spark, root).select("seq", "device_key", "arrival_ts").checkpoint()
+    acc = durable(_accepted(spark, root).select("seq", "device_key", "arrival_ts"))
     dev = RL.device_rate_limit(acc)
     admitted = acc.join(dev.where("admitted").select("seq"), "seq", "left_semi")
     return RL.global_rate_limit(admitted)

@@ -96,3 +96,18 @@ def ship_package(spark: SparkSession) -> None:
                                   os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def durable(df):
+    """``df`` materialised to the reliable checkpoint folder, lineage cut.
+
+    The rows are persisted first, so that writing the checkpoint does not
+    compute them a second time; the cache is dropped once the checkpoint is
+    written. Executors lost later re-read the checkpoint files.
+    """
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -25,7 +25,7 @@ from ..functions.columns import ts_literal
 from ..operators import read_models as RM
 from ..operators.asof import asof_lookup
 from ..operators.merge import _exists, merge_by_key
-from ..session import ensure_checkpoint_dir
+from ..session import durable, ensure_checkpoint_dir
 from .sinks import read_batch, read_batches, write_batch
 
 ATTRS = list(RM.DEVICE_ATTRS)
@@ -53,9 +53,9 @@ class ApplyEventBatches:
         ensure_checkpoint_dir(spark)
         ledger = read_batches(spark, self.path("processed_events"))
         events = RM.unprocessed_events(batch, ledger)
-        events = events.where(F.col("event_type").isin(*RM.KNOWN_EVENT_TYPES)).checkpoint()
+        events = durable(events.where(F.col("event_type").isin(*RM.KNOWN_EVENT_TYPES)))
         model = self._prev(spark, "device_model", batch_id, MODEL_SCHEMA)
-        versions = self._versions(events, model).checkpoint()
+        versions = durable(self._versions(events, model))
         new_model = (versions.groupBy("device_id")
                      .agg(F.max_by(F.struct(*ATTRS, "created_at", "updated_at", "seq"), F.col("seq")).alias("v"))
                      .select("device_id", *[F.col(f"v.{c}").alias(c) for c in ATTRS + ["created_at", "updated_at", "seq"]]))

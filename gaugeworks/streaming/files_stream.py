@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import files as FL
 from ..operators.ingest import distinct_messages
-from ..session import ensure_checkpoint_dir
+from ..session import durable, ensure_checkpoint_dir
 from .sinks import stream_source, write_batch
 
 
@@ -52,7 +52,7 @@ class ImportBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(batch.sparkSession)
-        typed = FL.read_readings_csv(batch, self.as_of).checkpoint()
+        typed = durable(FL.read_readings_csv(batch, self.as_of))
         write_batch(FL.import_messages(typed.where("loaded")), self.out + "/messages", batch_id)
         write_batch(typed.where(~F.col("loaded")).select("source_file", "line_no", "reason"),
                     self.out + "/quarantine", batch_id)
