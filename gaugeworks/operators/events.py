@@ -186,3 +186,8 @@ def live_feed(logs: DataFrame) -> DataFrame:
                        reading_payload_struct().alias("data"))
     return logs.select("log_id", F.lit(LIVE_FEED_CHANNEL).alias("channel"),
                        F.to_json(message, JSON_KEEP_NULLS).alias("message"))
+
+
+def recent_timings(timings: DataFrame, keep: int = 1000) -> DataFrame:
+    """The newest ``keep`` timings by ``seq`` (a distributed take-ordered)."""
+    return timings.orderBy(F.desc("seq")).limit(int(keep))

@@ -112,3 +112,14 @@ def merge_metadata(spark, root):
     return _valid(spark, root).select(
         "seq", F.col("metadata_merged").alias("result"),
         F.col("metadata_merged").isNotNull().alias("ok"))
+
+
+def recent_timings(spark, root):
+    """The newest thousand per-message delays of the ingest step: for each
+    stored reading, milliseconds from its reading time to its arrival."""
+    from ..operators.events import recent_timings as newest
+    stored = _run(spark, root).stored
+    timings = stored.select(
+        F.col("log_id").alias("seq"),
+        (F.expr("timestampdiff(MICROSECOND, timestamp, created_at)") / 1000.0).alias("duration_ms"))
+    return newest(timings, 1000)
