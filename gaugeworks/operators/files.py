@@ -103,14 +103,3 @@ def map_foreign_dataset(df: DataFrame, as_of, time_col: str | None = None) -> Da
                     device_id.alias("device_id"), ts_text.alias("timestamp_text"),
                     F.to_json(metrics).alias("metrics"))
     return out
-
-
-def read_dataset(spark, path: str) -> DataFrame:
-    """Read a dataset file as CSV (header, inferred types; ``.csv.gz`` too) or
-    Parquet (``.parquet``, ``.pq``), chosen by its suffix."""
-    lower = path.lower().rstrip("/")
-    if lower.endswith(".csv") or lower.endswith(".csv.gz"):
-        return spark.read.csv(path, header=True, inferSchema=True)
-    if lower.endswith(".parquet") or lower.endswith(".pq"):
-        return spark.read.parquet(path)
-    raise ValueError(f"unsupported dataset format: {path}")

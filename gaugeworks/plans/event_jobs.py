@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import catalog
 from ..operators import events as E
-from ..operators import ingest as I
+from ..sources.records import decode_records as decode
 from .defaults import RUN_TS_TEXT
 
 
@@ -100,6 +100,4 @@ def live_feed(spark, root):
 
 
 def decode_records(spark, root):
-    msgs = I.distinct_messages(_t(spark, root, "sensor_messages"))
-    return msgs.select("seq", "topic", "arrival_ts",
-                       F.try_validate_utf8(F.col("payload").cast("string")).alias("value"))
+    return decode(_t(spark, root, "sensor_messages"))
