@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .asof import asof_lookup, ordinal_within
+
 IDLE_SECONDS = 3600
 CONTEXT_MESSAGES = 6
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -44,21 +46,36 @@ def session_history(chat_log: DataFrame, limit: int = 10, session_id=None) -> Da
                        "entry_id", "role", "content", "sql_text", "logged_at")
 
 
-def conversation_context(chat_log: DataFrame, size: int = CONTEXT_MESSAGES) -> DataFrame:
+def conversation_context(chat_log: DataFrame, size: int = CONTEXT_MESSAGES,
+                         chunk_size: int = 1 << 20) -> DataFrame:
     """For each user message, the previous ``size`` messages since the last
-    clear as newline-joined ``ROLE: content`` lines."""
-    by_entry = Window.partitionBy("session_id").orderBy("entry_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    seg = chat_log.withColumn(
-        "__segment", F.sum(F.when(F.col("action") == "clear", 1).otherwise(0)).over(by_entry))
-    msgs = seg.where(F.col("action") == "message")
-    line = F.concat(F.upper(F.col("role")), F.lit(": "), F.coalesce(F.col("content"), F.lit("None")))
-    frame = (Window.partitionBy("session_id", "__segment").orderBy("entry_id")
-             .rowsBetween(-int(size), -1))
-    ctx = msgs.withColumn("__lines", F.collect_list(F.struct("entry_id", line.alias("l"))).over(frame))
-    text = F.array_join(F.transform(F.array_sort(F.col("__lines")), lambda x: x["l"]), "\n")
-    return (ctx.where(F.col("role") == "user")
-            .select("entry_id", "session_id", F.coalesce(text, F.lit("")).alias("context")))
+    clear as newline-joined ``ROLE: content`` lines.
+
+    Messages are numbered within their session (chunked, see
+    :func:`ordinal_within`); each user message asks for the ``size`` ordinals
+    before its own, an equi-join on (session, ordinal) fetches them, and the
+    ones at or before the last clear (an as-of lookup) are dropped. No step
+    gathers a whole session into one task.
+    """
+    msgs = chat_log.where(F.col("action") == "message").select(
+        "session_id", "entry_id", "role",
+        F.concat(F.upper(F.col("role")), F.lit(": "), F.coalesce(F.col("content"), F.lit("None"))).alias("line"))
+    clears = chat_log.where(F.col("action") == "clear").select(
+        "session_id", "entry_id", F.col("entry_id").alias("clear_id"))
+    numbered = ordinal_within(msgs, "session_id", "entry_id", chunk_size)
+    users = asof_lookup(numbered.where(F.col("role") == "user"), clears, "session_id", "entry_id",
+                        ["clear_id"], chunk_size, prefix="__last_")
+    asks = users.select("session_id", F.col("entry_id").alias("__target"), "__last_clear_id",
+                        F.explode(F.sequence(F.col("ordinal") - int(size), F.col("ordinal") - 1)).alias("ordinal"))
+    found = (asks.join(numbered.select("session_id", "ordinal", F.col("entry_id").alias("__h"), "line"),
+                       ["session_id", "ordinal"], "inner")
+             .where(F.col("__last_clear_id").isNull() | (F.col("__h") > F.col("__last_clear_id"))))
+    lines = (found.groupBy("__target")
+             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "line"))),
+                                           lambda x: x["line"]), "\n").alias("context")))
+    return (users.select("entry_id", "session_id")
+            .join(lines.withColumnRenamed("__target", "entry_id"), "entry_id", "left")
+            .select("entry_id", "session_id", F.coalesce(F.col("context"), F.lit("")).alias("context")))
 
 
 def sessionize(chat_log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
