@@ -86,11 +86,16 @@ def append_once(table_path: str, batch: DataFrame, batch_id: int, key: str = "lo
     if _exists(spark, marker):
         return
     rows = batch
-    if _exists(spark, table_path) and _has_data(spark, table_path):
-        existing = spark.read.parquet(table_path).select(key)
-        rows = batch.join(existing, key, "left_anti")
     if "log_date" in partition_by and "log_date" not in rows.columns:
         rows = rows.withColumn("log_date", F.to_date("timestamp"))
+    if _exists(spark, table_path) and _has_data(spark, table_path):
+        existing = spark.read.parquet(table_path)
+        if "log_date" in partition_by:
+            # A key always lands in the partition of its own date, so only the
+            # partitions this batch touches (a short list) are read.
+            days = [r[0] for r in rows.select("log_date").distinct().collect()]
+            existing = existing.where(F.col("log_date").isin(days))
+        rows = rows.join(existing.select(key), key, "left_anti")
     rows.write.mode("append").partitionBy(*partition_by).parquet(table_path)
     spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(marker)
 

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from .merge import merge_by_key
 from .rollups import DAILY_STATS_COLUMNS, daily_stats, missing_dates
@@ -37,12 +38,21 @@ def refresh_daily_stats(logs: DataFrame, existing: DataFrame, dates=None, missin
     With ``missing`` the dates are those of :func:`missing_dates`; they are
     then applied as a semi join, so no date list passes through the driver.
     """
+    current = existing.select(*DAILY_STATS_COLUMNS)
     if missing:
         todo = missing_dates(logs, existing)
-        fresh = daily_stats(logs, None, run_ts).join(todo, "date", "left_semi")
+        fresh = daily_stats(logs.join(todo, F.to_date("timestamp") == todo["date"], "left_semi"),
+                            None, run_ts)
+        touched = current.join(todo, "date", "left_semi")
+        untouched = current.join(todo, "date", "left_anti")
     else:
-        fresh = daily_stats(logs, dates, run_ts)
+        days = sorted(set(dates))
+        fresh = daily_stats(logs, days, run_ts)
+        chosen = F.col("date").isin(days)
+        touched, untouched = current.where(chosen), current.where(~chosen)
     measures = [c for c in DAILY_STATS_COLUMNS
                 if c not in ("stat_id", "device_id", "date", "created_at")]
-    return merge_by_key(existing.select(*DAILY_STATS_COLUMNS), fresh, ["device_id", "date"],
-                        "upsert", update_cols=measures).select(*DAILY_STATS_COLUMNS)
+    # Only the rows of the chosen dates take part in the merge; the others
+    # pass through unchanged.
+    merged = merge_by_key(touched, fresh, ["device_id", "date"], "upsert", update_cols=measures)
+    return merged.select(*DAILY_STATS_COLUMNS).unionByName(untouched)

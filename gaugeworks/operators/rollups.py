@@ -43,11 +43,17 @@ def daily_stats(logs: DataFrame, dates=None, run_ts=None) -> DataFrame:
         days = sorted(set(dates))
         if not days:
             return daily_stats(logs.limit(0), None, run_ts)
-        cond = None
+        # Consecutive days become one timestamp range, pushed to the scan.
+        ranges = []
         for d in days:
-            start = ts_literal(d.isoformat() + " 00:00:00")
-            end = ts_literal((d + timedelta(days=1)).isoformat() + " 00:00:00")
-            term = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
+            if ranges and ranges[-1][1] == d:
+                ranges[-1][1] = d + timedelta(days=1)
+            else:
+                ranges.append([d, d + timedelta(days=1)])
+        cond = None
+        for lo, hi in ranges:
+            term = ((F.col("timestamp") >= ts_literal(lo.isoformat() + " 00:00:00"))
+                    & (F.col("timestamp") < ts_literal(hi.isoformat() + " 00:00:00")))
             cond = term if cond is None else cond | term
         src = src.where(cond)
     aggs = []
