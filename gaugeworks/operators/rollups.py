@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import date_literal, exact_mean_decimal, exact_mean_double, ts_literal
+from ..functions.columns import exact_mean_decimal, exact_mean_double, ts_literal
 
 # Measures of a reading with the precision of their stored decimal type.
 MEASURES = (("temperature", 5), ("humidity", 5), ("pressure", 7), ("battery_level", 5))

@@ -4,7 +4,6 @@ with DuckDB statements where the result is plain columns."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import catalog
 from ..operators import events as E

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import ts_literal
 from ..operators import read_models as RM
 from ..operators.asof import asof_lookup
-from ..operators.merge import _exists, merge_by_key
+from ..operators.merge import merge_by_key
 from ..session import durable, ensure_checkpoint_dir
 from .sinks import read_batch, read_batches, write_batch
 

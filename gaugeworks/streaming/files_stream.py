@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import files as FL
-from ..operators.ingest import distinct_messages
 from ..session import durable, ensure_checkpoint_dir
 from .sinks import stream_source, write_batch
 
