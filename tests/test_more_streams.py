@@ -106,3 +106,12 @@ def test_decode_stream(spark, sf001, run_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(out).select(cols).collect())
     want = sorted(tuple(r) for r in decode_records(msgs).select(cols).collect())
     assert got == want
+
+
+def test_subscriptions_stream(spark, sf001, run_dir):
+    actions = catalog.load(spark, sf001, "subscription_actions")
+    src = os.path.join(run_dir, "actions")
+    land(actions, src, "seq", 4)
+    table = os.path.join(run_dir, "subs")
+    FS.run_subscriptions_stream(spark, src, table, os.path.join(run_dir, "ck")).awaitTermination()
+    _same(FS.active_subscriptions_table(spark, table), FD.active_subscriptions(actions))

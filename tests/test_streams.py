@@ -59,6 +59,14 @@ def test_ingest_stream_equals_batch_across_restart(spark, sf001, run_dir):
     # Every message is stored or quarantined, once.
     q = IS.quarantined(spark, out)
     assert stored.count() + q.count() == msgs.select("seq").distinct().count()
+    # Per-batch metrics add up to the batch metrics.
+    from gaugeworks.plans.ingest import ingestion_metrics
+    r = ingest_messages(msgs, catalog.load(spark, sf001, "devices"))
+    want_m = ingestion_metrics(r.parsed, r.device_limits, r.global_limits)
+    got_m = IS.ingestion_metrics(spark, out)
+    cols = ["device_key", "received", "sent", "failed"]
+    assert got_m.select(cols).exceptAll(want_m.select(cols)).count() == 0
+    assert want_m.select(cols).exceptAll(got_m.select(cols)).count() == 0
     # Running the stream again adds nothing.
     IS.run_ingest_stream(spark, source, devices, out, ck).awaitTermination()
     assert IS.stored_readings(spark, out).count() == want.count()
