@@ -37,9 +37,10 @@ STATE_SCHEMA = ("device_id string, last_reading_time timestamp_ntz, last_tempera
 
 
 class ApplyEventBatches:
-    def __init__(self, out_dir: str, processed_at=None):
+    def __init__(self, out_dir: str, processed_at=None, as_of=None):
         self.out = out_dir
         self.processed_at = processed_at
+        self.as_of = as_of if as_of is not None else processed_at
 
     def path(self, name):
         return os.path.join(self.out, name)
@@ -62,6 +63,7 @@ class ApplyEventBatches:
         write_batch(new_model, self.path("device_model"), batch_id)
         self._log_summaries(spark, events, versions, batch_id)
         self._running_state(spark, events, batch_id)
+        self._stats_24h(spark, events, batch_id)
         self._stats_view(spark, events, new_model, batch_id)
         write_batch(self._alerts(events), self.path("alerts"), batch_id)
         write_batch(RM.processed_ledger(events, self.processed_at), self.path("processed_events"), batch_id)
@@ -124,6 +126,20 @@ class ApplyEventBatches:
                          "v.last_pressure", "v.last_battery_level", "reading_count", "v.last_seq"))
         write_batch(state, self.path("device_state"), batch_id)
 
+    def _stats_24h(self, spark, events, batch_id):
+        """Trailing 24-hour statistics of the devices this batch touched,
+        from all log summaries so far; other devices keep their rows."""
+        if self.as_of is None:
+            return
+        from ..operators.rollups import device_stats_24h
+        touched = RM.reading_events(events).select("device_id").distinct()
+        summaries = read_batches(spark, self.path("log_summary"))
+        fresh = device_stats_24h(summaries.join(touched, "device_id", "left_semi"), self.as_of)
+        prev = read_batch(spark, self.path("device_stats_24h"), batch_id - 1)
+        if prev is not None:
+            fresh = fresh.unionByName(prev.join(touched, "device_id", "left_anti"))
+        write_batch(fresh, self.path("device_stats_24h"), batch_id)
+
     def _stats_view(self, spark, events, model, batch_id):
         stats = RM._with_fields(events.where(F.col("event_type") == "stats.updated"),
                                 ["stat_id", "device_id", "date", "avg_temperature", "min_temperature",
@@ -158,10 +174,10 @@ class ApplyEventBatches:
 
 
 def run_apply_events_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 1, processed_at=None):
+                            files_per_batch: int = 1, processed_at=None, as_of=None):
     from .feeds_stream import domain_event_stream
     return (domain_event_stream(spark, source_dir, files_per_batch).writeStream
-            .foreachBatch(ApplyEventBatches(out_dir, processed_at))
+            .foreachBatch(ApplyEventBatches(out_dir, processed_at, as_of))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

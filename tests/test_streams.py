@@ -116,7 +116,8 @@ def test_domain_events_applied_once_across_batches(spark, sf001, run_dir):
     src = os.path.join(run_dir, "events")
     land(events, src, "seq", 3)
     out, ck = os.path.join(run_dir, "models"), os.path.join(run_dir, "ck")
-    ES.run_apply_events_stream(spark, src, out, ck, processed_at="2026-01-01 00:00:00").awaitTermination()
+    ES.run_apply_events_stream(spark, src, out, ck, processed_at="2026-01-01 00:00:00",
+                               as_of="2025-12-29 00:00:00").awaitTermination()
     ledger = ES.ledger(spark, out)
     from gaugeworks.operators import read_models as RM
     want = RM.unprocessed_events(events).where(F.col("event_type").isin(*RM.KNOWN_EVENT_TYPES))
@@ -126,6 +127,11 @@ def test_domain_events_applied_once_across_batches(spark, sf001, run_dir):
     cols = ["device_id", "device_name", "device_type", "location", "status"]
     assert model.select(cols).exceptAll(batch_model.select(cols)).count() == 0
     assert batch_model.select(cols).exceptAll(model.select(cols)).count() == 0
+    from gaugeworks.operators.rollups import device_stats_24h
+    stats = ES.latest(spark, out, "device_stats_24h")
+    want_stats = device_stats_24h(RM.enrich_log_events(events), "2025-12-29 00:00:00")
+    assert want_stats.count() > 0
+    assert stats.exceptAll(want_stats).count() == 0 and want_stats.exceptAll(stats).count() == 0
     summaries = spark.read.parquet(os.path.join(out, "log_summary")).drop("batch_id", "created_at")
     batch_summaries = RM.enrich_log_events(events).drop("created_at")
     assert summaries.exceptAll(batch_summaries).count() == 0
