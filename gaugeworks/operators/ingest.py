@@ -162,7 +162,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
-    """Contract view of :func:`parse_messages`."""
+    """Per message: body, acceptance, rejection reason and device key."""
     return parse_messages(distinct_messages(messages)).select(
         "seq", "topic", "arrival_ts", "body", "accepted", "reason", "device_key")
 

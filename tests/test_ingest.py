@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeworks import catalog
 from gaugeworks.operators import ingest as I
 from gaugeworks.plans.ingest import ingest_messages
-from ingest_reference import check
+from message_rules import check
 
 ARRIVAL = dt.datetime(2025, 10, 1, 12, 0, 0)
 
@@ -39,7 +39,7 @@ def _checked(messages):
     return out
 
 
-def test_sensor_messages_match_reference(spark, sf001):
+def test_sensor_messages_follow_the_plain_rules(spark, sf001):
     msgs = catalog.load(spark, sf001, "sensor_messages")
     got = _checked(msgs)
     rows = I.distinct_messages(msgs).collect()
