@@ -85,6 +85,17 @@ def ingestion_metrics(spark, root):
     return metrics_of(r.parsed, r.device_limits, r.global_limits)
 
 
+def _value_json(kind, text):
+    """JSON text of a described value: strings quoted and escaped (through
+    ``to_json`` of a one-element array), ``null`` for JSON null, other values
+    as their JSON text."""
+    as_json = F.to_json(F.array(text))
+    quoted = F.substring(as_json, F.lit(2), F.length(as_json) - 2)
+    return (F.when(kind == "null", F.lit("null"))
+            .when(kind == "string", quoted)
+            .otherwise(text))
+
+
 def safe_float(spark, root):
     acc = _accepted(spark, root)
     parts = []
@@ -92,7 +103,7 @@ def safe_float(spark, root):
         kind, text, num = F.col(f"{k}_kind"), F.col(f"{k}_text"), F.col(f"{k}_num")
         parts.append(acc.where(kind != "absent").select(
             "seq", F.lit(k).alias("field"),
-            F.when(kind == "null", F.lit("null")).otherwise(text).alias("value_json"),
+            _value_json(kind, text).alias("value_json"),
             safe_float_expr(kind, text, num).alias("result")))
     out = parts[0]
     for p in parts[1:]:
@@ -104,7 +115,7 @@ def safe_int(spark, root):
     acc = _accepted(spark, root)
     kind, text = F.col("signal_strength_kind"), F.col("signal_strength_text")
     return acc.where(kind != "absent").select(
-        "seq", F.when(kind == "null", F.lit("null")).otherwise(text).alias("value_json"),
+        "seq", _value_json(kind, text).alias("value_json"),
         safe_int_expr(kind, text, F.col("signal_strength_int")).alias("result"))
 
 

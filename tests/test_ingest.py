@@ -167,3 +167,13 @@ def test_odd_tables_ingest(spark):
     r = ingest_messages(catalog.load(spark, odd, "sensor_messages"), catalog.load(spark, odd, "devices"))
     n = catalog.load(spark, odd, "sensor_messages").select("seq").distinct().count()
     assert r.stored.count() + r.quarantined.count() == n
+
+
+def test_value_json_of_loose_values(spark, sf001):
+    from gaugeworks.plans import ingest_jobs
+    rows = ingest_jobs.safe_float(spark, sf001).collect()
+    msgs = {r["seq"]: r for r in catalog.load(spark, sf001, "sensor_messages").collect()}
+    for r in rows:
+        obj = json.loads(bytes(msgs[r["seq"]]["payload"]).decode("utf-8"))
+        value = obj[r["field"]]
+        assert json.loads(r["value_json"]) == value or (value != value)
