@@ -1,0 +1,24 @@
+"""Copying readings between relational stores with Spark's JDBC source.
+
+The read is split into ``partitions`` ranges of the numeric key, so every
+task reads its own slice in parallel (no paging loop on one connection); the
+write appends in parallel, one connection per task. Combined with
+:func:`gaugeworks.operators.merge.copy_missing`, rows whose key the target
+already holds are skipped. Needs the database's JDBC driver on the classpath.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_partitioned(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
+                     partitions: int, properties: dict | None = None) -> DataFrame:
+    return spark.read.jdbc(url, table, column=key, lowerBound=int(lower), upperBound=int(upper),
+                           numPartitions=int(partitions), properties=properties or {})
+
+
+def append(df: DataFrame, url: str, table: str, properties: dict | None = None,
+           batch_size: int = 10000) -> None:
+    (df.write.mode("append").option("batchsize", int(batch_size))
+     .jdbc(url, table, properties=properties or {}))
