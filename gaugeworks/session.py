@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -34,21 +35,19 @@ def build_session(master: str = "local[*]", app_name: str = "gaugeworks",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for work tables and stream checkpoints.
+    """The folder for work tables and stream checkpoints, which every executor
+    must reach: the session's ``spark.checkpoint.dir``.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``), else the
-    SQL warehouse folder. Both name storage every executor can reach.
+    Only a local session may leave it unset; it then gets a temporary folder.
+    A cluster session without it is an error, as its executors share no disk.
     """
-    sc_dir = None
-    try:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        sc_dir = None
-    path = sc_dir or spark.conf.get("spark.checkpoint.dir", None) \
-        or spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeworks-"))
+        path = spark.sparkContext.getCheckpointDir()
+    return re.sub("^file:/+", "/", path)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
@@ -59,16 +58,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder.
 
-    An existing setting is kept. Only when the session names none is one set,
-    under the shared folder of :func:`shared_dir`.
+    An existing setting is kept; :func:`shared_dir` says what happens without one.
     """
     ship_package(spark)
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
-        spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return spark.sparkContext.getCheckpointDir()
 
 
