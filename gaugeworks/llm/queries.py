@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm import bpe, language_id, mixing, near_duplicates, personal_data, top_k, toxicity, vector_duplicates
+from gaugeworks.llm import (bpe, language_id, language_model, mixing, near_duplicates, personal_data,
+                            top_k, toxicity, vector_duplicates)
+from gaugeworks.llm import repeated_passages as passages
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,6 +40,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of all documents under a model of six sevenths of them."""
+    docs = _table(spark, root, "documents")
+    model = language_model.fit_bigrams(docs.where(_fold(7) != 2))
+    scored = language_model.score_texts(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"),
+                         F.col("word_score").alias("base_score"), "score")
+
+
 def personal_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in all documents: counts by kind and the places found."""
     found = personal_data.find_personal_data(_table(spark, root, "documents"))
@@ -48,6 +60,11 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
                         personal_data.span_text("spans").alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What all documents lose without their repeated strings of 400 bytes."""
+    return passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept_text")
+
+
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of all embeddings that share a label."""
     return vector_duplicates.near_duplicate_vectors(_table(spark, root, "embeddings"))
