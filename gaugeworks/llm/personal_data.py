@@ -36,7 +36,7 @@ LOOSE = {
 }
 #: What a text must hold for a pattern to match; cheaper to look for.
 _NEEDS = {(True, "email"): ("@",), (True, "phone"): ("+",), (False, "email"): ("(at", "[at")}
-_OCTET = "0*+(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_OCTET = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Common top-level domains, card issuer prefixes, first octets of public addresses and country codes.
 KNOWN = {
     "email": r"(?i)\b(com|org|net|edu|gov|info|io|eu|us|uk|de|fr|es|it|ch|at|be|nl|pl|pt|se|ca|au|jp|br|mx)$",
