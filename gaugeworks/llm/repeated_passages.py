@@ -134,7 +134,7 @@ class IndexFamily:
 
 def _joined(places: np.ndarray, length: int) -> pa.RecordBatch:
     """Places (key, start) as covered stretches (key, start, end)."""
-    places = np.unique(places, axis=0) if len(places) else places
+    places = places[np.lexsort((places[:, 1], places[:, 0]))]
     new = np.ones(len(places), bool)
     new[1:] = (places[1:, 0] != places[:-1, 0]) | (places[1:, 1] > places[:-1, 1] + length)
     first = np.flatnonzero(new)
