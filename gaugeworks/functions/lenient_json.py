@@ -41,6 +41,19 @@ def _json_text(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
+def _as_float(value) -> float:
+    """Numbers beyond the range of a double are infinite, as in JSON text like 1e999."""
+    try:
+        return float(value)
+    except OverflowError:
+        return math.inf if value > 0 else -math.inf
+
+
+def _storable(value):
+    """Text without lone surrogates, which UTF-8 has no form for."""
+    return value.encode("utf-8", "replace").decode() if isinstance(value, str) else value
+
+
 def _as_int(value):
     if isinstance(value, bool):
         return None
@@ -84,7 +97,7 @@ def describe(body: str | None, topic: str | None) -> dict:
         elif kind != "null":
             out[f"{k}_text"] = _json_text(v)
         if k in MEASURE_KEYS and kind == "number":
-            out[f"{k}_num"] = float(v)
+            out[f"{k}_num"] = _as_float(v)
         if k == "signal_strength" and kind == "number":
             out["signal_strength_int"] = _as_int(v)
     if "device_id" not in obj:
@@ -105,5 +118,5 @@ def describe(body: str | None, topic: str | None) -> dict:
 
 def describe_payloads(bodies: pd.Series, topics: pd.Series) -> pd.DataFrame:
     """Vectorised entry point for a pandas UDF returning a struct."""
-    rows = [describe(b, t) for b, t in zip(bodies, topics)]
+    rows = [{k: _storable(v) for k, v in describe(b, t).items()} for b, t in zip(bodies, topics)]
     return pd.DataFrame(rows)

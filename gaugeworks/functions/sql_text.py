@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 WS = r"(?U)\s"
 
 # Whole-word keywords of the word policy, in their documented order.
-WORD_KEYWORDS = ("DELETE DROP UPDATE INSERT ALTER TRUNCATE GRANT REVOKE CREATE EXECUTE EXEC "
-                 "REPLACE MERGE CALL RENAME").split()
+WORD_KEYWORDS = ("DELETE", "DROP", "UPDATE", "INSERT", "ALTER", "TRUNCATE", "GRANT", "REVOKE", "CREATE",
+                 "EXECUTE", "EXEC", "REPLACE", "MERGE", "CALL", "RENAME")
 # Patterns of the word policy, in their documented order (matched ignoring case).
 WORD_PATTERNS = ("--", "/*", "*/", ";", "xp_", "sp_", "0x")
 # Keywords of the substring policy, in their documented order.
-SUBSTRING_KEYWORDS = "DROP DELETE INSERT UPDATE ALTER CREATE TRUNCATE EXEC EXECUTE".split()
+SUBSTRING_KEYWORDS = ("DROP", "DELETE", "INSERT", "UPDATE", "ALTER", "CREATE", "TRUNCATE", "EXEC", "EXECUTE")
 
 MAX_SQL_CHARS = 5000
 MAX_PROMPT_CHARS = 1000
@@ -69,7 +69,7 @@ def word_policy(sql: Column) -> tuple[Column, Column]:
     pattern_hit = None
     for p in reversed(WORD_PATTERNS):
         rx = _pattern_regex(p)
-        hit = F.when(t.rlike(rx), F.regexp_extract(t, "(" + rx.replace("(?i)", "") + ")", 1)
+        hit = F.when(t.rlike(rx), F.regexp_extract(t, rx, 0)
                      if p == "0x" else F.lit(p))
         pattern_hit = hit if pattern_hit is None else F.when(t.rlike(rx), hit).otherwise(pattern_hit)
     verdict = (F.when(t == "", F.lit("empty"))
@@ -86,7 +86,7 @@ def substring_policy(sql: Column) -> tuple[Column, Column]:
     t = trim_unicode(sql)
     u = F.upper(t)
     hit = F.regexp_extract(u, "(" + _alternation(SUBSTRING_KEYWORDS) + ")", 1)
-    verdict = (F.when(t == "", F.lit("empty"))
+    verdict = (F.when(sql == "", F.lit("empty"))
                .when(~u.startswith("SELECT"), F.lit("not_select"))
                .when(hit != "", F.lit("keyword")))
     return verdict, F.when(verdict == "keyword", hit)

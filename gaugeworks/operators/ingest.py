@@ -48,6 +48,9 @@ def topic_filter_regex(subscription: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+_END_MARK = "end of payload"
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message: rows sharing a ``seq`` are landed copies."""
     return messages.dropDuplicates(["seq"])
@@ -132,6 +135,23 @@ def _jvm_description(df: DataFrame) -> DataFrame:
     return step.select("*", *more)
 
 
+def _strict_value(column: str):
+    """The text's JSON value, or null if the lenient parser must decide.
+
+    The Variant parser stops after the first value and forgets how a number was
+    written. Parsed as the first element of an array whose second is a mark, text
+    with anything after its value fails or has no mark in second place. Texts that
+    hold the mark themselves, and device ids that are neither text nor whole
+    numbers, are left to the lenient parser.
+    """
+    body = F.col(column)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    whole = ~body.contains(_END_MARK) & F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(_END_MARK))
+    id_type = F.schema_of_variant(F.try_variant_get(pair, "$[0].device_id", "variant"))
+    plain = F.coalesce(id_type.isin("STRING", "VOID", "BOOLEAN", "BIGINT"), F.lit(True))
+    return F.when(whole & plain, F.variant_get(pair, "$[0]", "variant"))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Decode and describe every distinct message.
 
@@ -142,7 +162,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ship_package(messages.sparkSession)
     base = (messages.select("seq", "topic", "payload", "arrival_ts")
             .withColumn("body", F.try_validate_utf8(F.col("payload").cast("string")))
-            .withColumn("__v", F.try_parse_json("body")))
+            .withColumn("__v", _strict_value("body")))
     keep = ["seq", "topic", "payload", "arrival_ts", "body"]
     strict = _jvm_description(base.where(F.col("__v").isNotNull()))
     is_obj = F.col("__v_schema").startswith("OBJECT")

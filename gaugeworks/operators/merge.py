@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ts_literal
+from ..session import durable, ensure_checkpoint_dir
 
 MODES = ("upsert", "insert_only", "update_only")
 
@@ -89,17 +90,49 @@ def append_once(table_path: str, batch: DataFrame, batch_id: int, key: str = "lo
     if "log_date" in partition_by and "log_date" not in rows.columns:
         rows = rows.withColumn("log_date", F.to_date("timestamp"))
     if _exists(spark, table_path) and _has_data(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        if "log_date" in partition_by:
-            # A key always lands in the partition of its own date, so only the
-            # partitions this batch touches (a short list) are read.
-            days = [r[0] for r in rows.select("log_date").distinct().collect()]
-            existing = existing.where(F.col("log_date").isin(days))
+        # Keys are unique over the whole table; file statistics skip what lies
+        # outside the batch's range of keys.
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        existing = spark.read.parquet(table_path).where(F.col(key).between(low, high))
         rows = rows.join(existing.select(key), key, "left_anti")
     rows.write.mode("append").partitionBy(*partition_by).parquet(table_path)
     spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(marker)
 
 
+def append_numbered(table_path: str, batch: DataFrame, batch_id: int, key: str = "log_id") -> None:
+    """Append all rows of ``batch`` under new keys, exactly once per batch id.
+
+    New keys follow the greatest stored one, in the order of the keys the rows
+    have in the batch. Rows are partitioned by the date of ``timestamp`` and the
+    batch id. Only the batch's own partitions are replaced, and its keys depend
+    on earlier rows only, so that repeating a batch, also after a stop halfway,
+    changes nothing; a later batch must not have been appended in between.
+    """
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    done = os.path.join(table_path, "_batches", str(int(batch_id)))
+    if _exists(spark, done):
+        return
+    last = 0
+    if _exists(spark, table_path) and _has_data(spark, table_path):
+        earlier = spark.read.parquet(table_path).where(F.col("batch_id") != int(batch_id))
+        last = earlier.agg(F.max(key)).first()[0] or 0
+    # Sorted partitions are numbered within themselves, then shifted by the rows before them.
+    placed = durable(batch.orderBy(key).withColumn("__at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__part", F.shiftright("__at", 33))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (placed.groupBy("__part").agg(F.count("*").alias("__n"))
+              .select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")))
+    in_part = F.col("__at").bitwiseAND(F.lit(2 ** 33 - 1))
+    rows = (placed.join(shifts, "__part")
+            .withColumn(key, F.lit(int(last)) + F.col("__before") + in_part + 1)
+            .withColumn("log_date", F.to_date("timestamp")).withColumn("batch_id", F.lit(int(batch_id)))
+            .select(*batch.columns, "log_date", "batch_id"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("log_date", "batch_id").parquet(table_path))
+    spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(done)
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -143,14 +143,15 @@ COPY_TABLE_SQL = "SELECT * FROM logs"
 
 
 def append_logs(spark, root):
-    """Store the readings ingested from the raw messages as one batch."""
+    """Append the readings ingested from the raw messages to the stored ones, as one
+    batch with new ids."""
     from .ingest import ingest_messages
     table = os.path.join(work_dir(spark, "append_logs"), "logs")
-    logs = _t(spark, root, "logs")
-    M.append_once(table, logs, batch_id=0)
+    (_t(spark, root, "logs").withColumn("log_date", F.to_date("timestamp")).withColumn("batch_id", F.lit(0))
+     .write.partitionBy("log_date", "batch_id").parquet(table))
     batch = ingest_messages(_t(spark, root, "sensor_messages"), _t(spark, root, "devices")).stored
-    M.append_once(table, batch, batch_id=1)
-    return spark.read.parquet(table).drop("log_date")
+    M.append_numbered(table, batch, batch_id=1)
+    return spark.read.parquet(table).drop("log_date", "batch_id")
 
 
 def merge_by_key(spark, root):

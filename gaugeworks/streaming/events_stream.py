@@ -1,8 +1,7 @@
 """Applying domain events to the query-side read models, once per event.
 
-Events are de-duplicated by id (in the stream with
-``dropDuplicatesWithinWatermark``, and against the ledger of applied ids,
-which never expires), applied in seq order, and recorded in the ledger. Each
+Events are de-duplicated by id, however late a copy comes, applied in seq
+order, and recorded in the ledger. Each
 micro-batch reads the read models left by the previous batch, so a batch's
 effect depends only on earlier batches; outputs are written per batch id, so
 a replayed batch rewrites the same rows.
@@ -26,7 +25,7 @@ from ..operators import read_models as RM
 from ..operators.asof import asof_lookup
 from ..operators.merge import merge_by_key
 from ..session import durable, ensure_checkpoint_dir
-from .sinks import read_batch, read_batches, write_batch
+from .sinks import newest_batch, read_batch, read_batches, write_batch
 
 ATTRS = list(RM.DEVICE_ATTRS)
 MODEL_SCHEMA = ("device_id string, device_name string, device_type string, location string, "
@@ -52,13 +51,14 @@ class ApplyEventBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        ledger = read_batches(spark, self.path("processed_events"))
+        ledger = read_batches(spark, self.path("processed_events"), before=batch_id)
         events = RM.unprocessed_events(batch, ledger)
         events = durable(events.where(F.col("event_type").isin(*RM.KNOWN_EVENT_TYPES)))
         model = self._prev(spark, "device_model", batch_id, MODEL_SCHEMA)
         versions = durable(self._versions(events, model))
         new_model = (versions.groupBy("device_id")
-                     .agg(F.max_by(F.struct(*ATTRS, "created_at", "updated_at", "seq"), F.col("seq")).alias("v"))
+                     .agg(F.max_by(F.struct(*ATTRS, "created_at", "updated_at", F.col("applied_seq").alias("seq")),
+                                   F.col("applied_seq")).alias("v"))
                      .select("device_id", *[F.col(f"v.{c}").alias(c) for c in ATTRS + ["created_at", "updated_at", "seq"]]))
         write_batch(new_model, self.path("device_model"), batch_id)
         self._log_summaries(spark, events, versions, batch_id)
@@ -82,14 +82,18 @@ class ApplyEventBatches:
                            F.when(F.col("c.__has_status"), F.col("c.__status")).otherwise(F.lit("active")).alias("status"),
                            F.col("c.event_ts").alias("created_at"), F.col("c.event_ts").alias("updated_at"),
                            F.col("c.seq").alias("seq")))
+        # A known device's attributes hold for all events of the batch; its own
+        # seq still decides whether a late update is newer.
         base = model.select("device_id", *ATTRS, "created_at", "updated_at",
-                            F.lit(-1).cast("long").alias("seq")).unionByName(creates)
+                            F.lit(-1).cast("long").alias("seq"), F.col("seq").alias("applied_seq")
+                            ).unionByName(creates.withColumn("applied_seq", F.col("seq")))
         starts = base.groupBy("device_id").agg(F.min("seq").alias("__from"),
                                                F.first("created_at").alias("__created"))
         ups = (dev.where(F.col("event_type") == "device.updated").join(starts, "device_id", "inner")
                .where(F.col("seq") > F.col("__from"))
                .select("device_id", *[F.col(f"__{a}").alias(a) for a in ATTRS],
-                       F.col("__created").alias("created_at"), F.col("event_ts").alias("updated_at"), "seq"))
+                       F.col("__created").alias("created_at"), F.col("event_ts").alias("updated_at"), "seq",
+                       F.col("seq").alias("applied_seq")))
         return base.unionByName(ups)
 
     def _log_summaries(self, spark, events, versions, batch_id):
@@ -97,7 +101,7 @@ class ApplyEventBatches:
         first = (reads.groupBy("log_id")
                  .agg(F.min_by(F.struct(*[F.col(c) for c in reads.columns]), F.col("seq")).alias("r"))
                  .select("r.*"))
-        existing = read_batches(spark, self.path("log_summary"))
+        existing = read_batches(spark, self.path("log_summary"), before=batch_id)
         if existing is not None:
             first = first.join(existing.select("log_id"), "log_id", "left_anti")
         enriched = asof_lookup(first, versions, "device_id", "seq", ["device_name", "device_type", "location"],
@@ -133,7 +137,7 @@ class ApplyEventBatches:
             return
         from ..operators.rollups import device_stats_24h
         touched = RM.reading_events(events).select("device_id").distinct()
-        summaries = read_batches(spark, self.path("log_summary"))
+        summaries = read_batches(spark, self.path("log_summary"), before=batch_id + 1)
         fresh = device_stats_24h(summaries.join(touched, "device_id", "left_semi"), self.as_of)
         prev = read_batch(spark, self.path("device_stats_24h"), batch_id - 1)
         if prev is not None:
@@ -188,6 +192,4 @@ def ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 def latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The newest version of a snapshot read model (device_model,
     device_state, daily_stats_view)."""
-    all_versions = spark.read.parquet(os.path.join(out_dir, name))
-    newest = all_versions.agg(F.max("batch_id")).first()[0]
-    return all_versions.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    return newest_batch(spark, os.path.join(out_dir, name))

@@ -68,10 +68,9 @@ def run_import(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: s
 
 def run_decode_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       files_per_batch: int = 1):
-    """Landed message records decoded to text, from the earliest onward."""
+    """Landed message records decoded to text, each once however late it lands."""
     raw = stream_source(spark, source_dir, schemas.SENSOR_MESSAGES, files_per_batch)
-    dec = (raw.withColumn("__wm", F.col("arrival_ts").cast("timestamp")).withWatermark("__wm", "1 hour")
-           .dropDuplicatesWithinWatermark(["seq"])
+    dec = (raw.dropDuplicates(["seq"])
            .select("seq", "topic", "arrival_ts",
                    F.try_validate_utf8(F.col("payload").cast("string")).alias("value")))
     return (dec.writeStream.format("parquet").option("path", out_dir)

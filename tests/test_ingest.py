@@ -69,6 +69,19 @@ def test_parse_rejections(spark):
     assert out[8]["accepted"]
 
 
+def test_text_after_the_payload_and_values_without_a_storable_form(spark):
+    huge = "1" + "0" * 400
+    df = _frame(spark, ['{"device_id": "a"} junk', '{"device_id": "a"} {"device_id": "b"}',
+                        '{"device_id": "a"},{"device_id": "b"}', '{"device_id": "a"}]', '{"device_id": "a"}}',
+                        '{"device_id": "a"},"end of payload"]', ' {"device_id": "a"} \n',
+                        '{"device_id": 5.0}', '{"device_id": "a", "status": "end of payload"}',
+                        '{"device_id": "a", "humidity": NaN, "temperature": %s}' % huge,
+                        '{"device_id": "a\\ud800", "humidity": NaN}'])
+    out = {r["seq"]: (r["accepted"], r["device_key"]) for r in I.parse_payloads(df).collect()}
+    assert [out[i][0] for i in range(1, 12)] == [False] * 6 + [True] * 5
+    assert [out[i][1] for i in range(7, 12)] == ["a", "5.0", "a", "a", "a?"]
+
+
 def test_device_keys(spark):
     df = _frame(spark, ['{"x": 1}', '{"device_id": null}', '{"device_id": true}', '{"device_id": 5}',
                         '{"device_id": " a "}'])

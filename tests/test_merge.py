@@ -53,6 +53,25 @@ def test_append_once_is_idempotent(spark, sf001):
     assert "log_date" in out.columns
 
 
+def test_stored_key_on_another_date_is_not_appended_again(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="append-"), "logs")
+    row = lambda day: spark.sql(f"select 1L log_id, timestamp_ntz'2025-01-0{day} 10:00:00' timestamp")
+    M.append_once(table, row(1), 1)
+    M.append_once(table, row(2), 2)
+    assert spark.read.parquet(table).count() == 1
+
+
+def test_append_numbered_continues_the_ids_once_per_batch(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="append-"), "logs")
+    batch = spark.range(5, 1005, 1, 7).selectExpr(
+        "id * 3 log_id", "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(id % 3) timestamp", "id was")
+    M.append_numbered(table, batch, 1)
+    for _ in range(2):
+        M.append_numbered(table, batch.where("was < 105"), 2)
+    got = [tuple(r) for r in spark.read.parquet(table).orderBy("log_id").select("log_id", "was").collect()]
+    assert got == [(i + 1, i + 5) for i in range(1000)] + [(i + 1001, i + 5) for i in range(100)]
+
+
 def test_copy_missing_twice_is_once(spark, sf001):
     logs = catalog.load(spark, sf001, "logs")
     target = logs.where("log_id % 3 = 0")

@@ -64,7 +64,7 @@ def test_recent_events_stream(spark, sf001, landed_logs, run_dir):
 def test_time_buckets_stream(spark, sf001, landed_logs, run_dir):
     table = os.path.join(run_dir, "buckets")
     RS.run_time_buckets_stream(spark, landed_logs, table, os.path.join(run_dir, "ck")).awaitTermination()
-    got = spark.read.parquet(table)
+    got = RS.time_buckets_table(spark, table)
     want = A.time_buckets(catalog.load(spark, sf001, "logs"), "hour")
     cols = ["device_id", "bucket_start", "reading_count"]
     _same(got.select(cols), want.select(cols))

@@ -105,8 +105,10 @@ def test_fingerprint_ignores_case_and_space(spark):
 
 
 def test_documented_policy_cases(spark):
-    df = spark.createDataFrame([(1, "SELECT created_at FROM logs"), (2, "SELECT 1;")],
+    df = spark.createDataFrame([(1, "SELECT created_at FROM logs"), (2, "SELECT 1;"), (3, "SELECT 0XAB"), (4, " ")],
                                "request_id long, sql_text string")
     out = {r["request_id"]: r for r in Q.audit_queries(df).collect()}
     assert out[1]["word_verdict"] is None and out[1]["substring_verdict"] == "keyword"
     assert out[2]["word_verdict"] == "pattern" and out[2]["substring_verdict"] is None
+    assert (out[3]["word_verdict"], out[3]["word_match"]) == ("pattern", "0XA")
+    assert (out[4]["word_verdict"], out[4]["substring_verdict"]) == ("empty", "not_select")

@@ -83,17 +83,56 @@ def test_daily_stats_stream_equals_batch(spark, sf001, run_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_sessionize_stream_reports_complete_periods(spark, sf001, run_dir):
+def oldest_last(names):
+    """Give landed files times that make a stream read the first one last."""
+    for i, name in enumerate(names[1:] + names[:1]):
+        os.utime(name, (1_700_000_000 + 10 * i,) * 2)
+
+
+def same(got, want):
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sessionize_stream_equals_batch_with_oldest_entries_last(spark, sf001, run_dir):
     chat = catalog.load(spark, sf001, "chat_log")
     src = os.path.join(run_dir, "chat")
-    land(chat, src, "entry_id", 3)
+    oldest_last(land(chat, src, "entry_id", 3))
     out, ck = os.path.join(run_dir, "periods"), os.path.join(run_dir, "ck")
-    SS.run_sessionize_stream(spark, src, out, ck, lateness="0 seconds").awaitTermination()
-    got = spark.read.parquet(out)
-    want = S.sessionize(chat)
-    # Periods the stream has closed are exactly batch periods.
-    assert got.count() > 0
-    assert got.exceptAll(want).count() == 0
+    SS.run_sessionize_stream(spark, src, out, ck).awaitTermination()
+    same(SS.periods_table(spark, out), S.sessionize(chat))
+
+
+def test_decode_stream_keeps_oldest_messages_landing_last(spark, sf001, run_dir):
+    msgs = catalog.load(spark, sf001, "sensor_messages")
+    src = os.path.join(run_dir, "messages")
+    oldest_last(land(msgs, src, "seq", 3))
+    out = os.path.join(run_dir, "decoded")
+    FS.run_decode_stream(spark, src, out, os.path.join(run_dir, "ck")).awaitTermination()
+    same(spark.read.parquet(out).select("seq"), msgs.select("seq").distinct())
+
+
+def test_ingest_stream_stores_oldest_messages_landing_last(spark, sf001, run_dir):
+    msgs = catalog.load(spark, sf001, "sensor_messages")
+    src = os.path.join(run_dir, "messages")
+    oldest_last(land(msgs, src, "seq", 2))
+    out = os.path.join(run_dir, "out")
+    IS.run_ingest_stream(spark, src, catalog.table_path(sf001, "devices"), out,
+                         os.path.join(run_dir, "ck")).awaitTermination()
+    same(IS.stored_readings(spark, out), ingest_messages(msgs, catalog.load(spark, sf001, "devices")).stored)
+
+
+def test_replayed_event_batch_changes_nothing(spark, sf001, run_dir):
+    events = catalog.load(spark, sf001, "domain_events")
+    apply = ES.ApplyEventBatches(run_dir, processed_at="2026-01-01 00:00:00")
+    tables = ("device_model", "device_state", "log_summary", "daily_stats_view", "alerts", "processed_events")
+    half = events.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    apply(events.where(F.col("seq") <= half), 0)
+    apply(events.where(F.col("seq") > half), 1)
+    rows = lambda: {t: sorted(map(str, spark.read.parquet(os.path.join(run_dir, t)).collect())) for t in tables}
+    before = rows()
+    apply(events.where(F.col("seq") > half), 1)
+    assert rows() == before and before["processed_events"]
 
 
 def test_replay_resumes_without_repeats(spark, sf001, run_dir):
