@@ -166,14 +166,23 @@ def devices_with_latest(devices: DataFrame, logs: DataFrame) -> DataFrame:
             .join(latest, "device_id", "left"))
 
 
+def _per_device_and_total(logs: DataFrame, *measures) -> DataFrame:
+    """One row per device and one for all. A rollup of no rows has no total, so
+    an empty table gets its total row beside it."""
+    total = (logs.limit(1).agg(F.count(F.lit(1)).alias("__n"), *measures).where("__n = 0").drop("__n")
+             .select(F.lit(None).cast("string").alias("device_id"), "*"))
+    return logs.rollup("device_id").agg(*measures).unionByName(total)
+
+
 def log_counts(logs: DataFrame) -> DataFrame:
     """Readings per device plus a total row with a null device_id."""
-    return logs.rollup("device_id").agg(F.count(F.lit(1)).alias("reading_count"))
+    return _per_device_and_total(logs, F.count(F.lit(1)).alias("reading_count"))
 
 
 def temperature_stats(logs: DataFrame) -> DataFrame:
     """Min, max and mean temperature per device plus one fleet-wide row."""
-    return logs.rollup("device_id").agg(
+    return _per_device_and_total(
+        logs,
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
         exact_mean_double("temperature").alias("avg_temperature"))

@@ -48,7 +48,7 @@ def _accepted(spark, root):
 def device_rate_limit(spark, root):
     ensure_checkpoint_dir(spark)
     acc = durable(_accepted(spark, root).select("seq", "device_key", "arrival_ts"))
-    return RL.device_rate_limit(acc)
+    return RL.device_rate_limit(acc).select("seq", "device_key", "window_start", "position", "admitted")
 
 
 def global_rate_limit(spark, root):

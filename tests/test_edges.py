@@ -74,3 +74,9 @@ def test_retry_backoff_and_dead_letter(spark):
                                    "payload string, metadata string, created_at timestamp_ntz")
     pending = {r["event_id"] for r in E.pending_events(outbox, attempts).collect()}
     assert pending == {"e1", "e5"}
+
+
+def test_empty_table_has_a_total(spark):
+    logs = spark.createDataFrame([], LOG_SCHEMA)
+    assert [tuple(r) for r in A.log_counts(logs).collect()] == [(None, 0)]
+    assert [tuple(r) for r in A.temperature_stats(logs).collect()] == [(None, None, None, None)]
