@@ -120,10 +120,12 @@ def outbox_status(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def pending_events(outbox: DataFrame, attempts: DataFrame, limit: int | None = 100) -> DataFrame:
     """Unpublished events with fewer than three failures, oldest first."""
-    status = outbox_status(outbox, attempts)
+    state = attempt_summary(attempts).select("event_id", "published", "retry_count")
+    retries = F.coalesce("retry_count", F.lit(0)).cast("int")
     out = (outbox.select("event_id", "event_type", "aggregate_id", "created_at")
-           .join(status.where(~F.col("published") & (F.col("retry_count") < MAX_FAILURES))
-                 .select("event_id", "retry_count"), "event_id", "inner")
+           .join(state, "event_id", "left")
+           .where(~F.coalesce("published", F.lit(False)) & (retries < MAX_FAILURES))
+           .select("event_id", "event_type", "aggregate_id", "created_at", retries.alias("retry_count"))
            .orderBy("created_at", "event_id"))
     return out.limit(int(limit)) if limit is not None else out
 

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import ts_literal
+from ..functions.columns import ts_literal, uuid_text
 from ..session import durable, ensure_checkpoint_dir
 
 MODES = ("upsert", "insert_only", "update_only")
@@ -74,6 +74,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def append_missing(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the ``rows`` whose ``key`` the table at ``path`` lacks; return the table.
+
+    Nothing stored is rewritten, and appending the same rows again adds none.
+    One writer at a time.
+    """
+    spark = rows.sparkSession
+    if _exists(spark, path) and _has_data(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select(key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def append_once(table_path: str, batch: DataFrame, batch_id: int, key: str = "log_id",
                 partition_by: tuple[str, ...] = ("log_date",)) -> None:
     """Append ``batch`` rows whose ``key`` is new, exactly once per batch id.
@@ -153,11 +166,6 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def copy_missing(source: DataFrame, target: DataFrame, key: str = "log_id") -> DataFrame:
-    """The target plus every source row whose key it lacks."""
-    return target.unionByName(source.join(target.select(key), key, "left_anti"))
-
-
 def purge(tables: dict[str, DataFrame], device_ids: DataFrame) -> dict[str, DataFrame]:
     """Each table without the rows of the given devices (exact match)."""
     ids = device_ids.select("device_id").distinct()
@@ -216,12 +224,18 @@ def upsert_devices(devices: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def device_change_events(devices: DataFrame, records: DataFrame) -> DataFrame:
-    """One device event per applied record: created for a new id, updated for
-    a known one."""
+    """One change event per applied record (the latest of each device): created
+    for a new id, updated for a known one. Ids are fixed by the type, the device
+    and the record's ``seq``."""
     known = devices.select("device_id").distinct().withColumn("__known", F.lit(True))
-    last = (records.groupBy("device_id").agg(F.max_by(F.struct("seq", "event_ts"), F.col("seq")).alias("r"))
+    last = (records.groupBy("device_id").agg(F.max_by(F.struct(*records.columns), F.col("seq")).alias("r"))
             .join(known, "device_id", "left"))
-    return last.select(
+    payload = F.struct(*[f"r.{c}" for c in ("device_id", "device_name", "device_type", "location", "status")],
+                       F.try_parse_json("r.metadata").alias("metadata"))
+    events = last.select(
         F.when(F.col("__known"), F.lit("device.updated")).otherwise(F.lit("device.created")).alias("event_type"),
         F.lit("device").alias("aggregate_type"), F.col("device_id").alias("aggregate_id"),
-        F.col("r.event_ts").alias("created_at"))
+        F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"),
+        F.col("r.event_ts").alias("created_at"), F.col("r.seq").cast("string").alias("__seq"))
+    return events.select(uuid_text("event_type", "aggregate_id", "__seq").alias("event_id"),
+                         *[c for c in events.columns if c != "__seq"])

@@ -4,9 +4,12 @@ with DuckDB statements where the result is plain columns."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import catalog
 from ..operators import events as E
+from ..operators.merge import append_missing
+from ..session import work_dir
 from ..sources.records import decode_records as decode
 from .defaults import RUN_TS_TEXT
 
@@ -15,8 +18,11 @@ def _t(spark, root, name):
     return catalog.load(spark, root, name)
 
 
-def derive_outbox_events(spark: SparkSession, root: str) -> DataFrame:
-    return E.derive_outbox_events(_t(spark, root, "logs"), _t(spark, root, "devices"))
+def derive_outbox_events(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
+    """Append the change events of all readings and devices to the table at ``outbox``
+    (a fresh work folder if not given) and return it. A rerun adds only new events."""
+    events = E.derive_outbox_events(_t(spark, root, "logs"), _t(spark, root, "devices"))
+    return append_missing(events, outbox or work_dir(spark, "outbox"), "event_id")
 
 
 def event_payload(spark, root):
@@ -85,9 +91,18 @@ FROM ({_ATTEMPT_SUMMARY_SQL})
 """
 
 
-def publish_outbox(spark, root):
-    return E.publish_records(_t(spark, root, "outbox_events"), _t(spark, root, "publish_attempts"),
-                             RUN_TS_TEXT)
+def publish_outbox(spark, root, out_dir=None):
+    """Write a record for each pending event to ``out_dir``/records, and the attempt
+    that delivered it to ``out_dir``/attempts; return the records.
+
+    ``out_dir`` is a fresh work folder if not given. After a stop between the two
+    writes, a rerun records the missing attempts and sends no record twice."""
+    out_dir = out_dir or work_dir(spark, "publish_outbox")
+    outbox, attempts = _t(spark, root, "outbox_events"), _t(spark, root, "publish_attempts")
+    records = append_missing(E.publish_records(outbox, attempts, RUN_TS_TEXT), f"{out_dir}/records", "event_id")
+    delivered = records.select("event_id", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"))
+    append_missing(E.attempts_of(records, delivered, attempts, RUN_TS_TEXT), f"{out_dir}/attempts", "event_id")
+    return records
 
 
 def encode_records(spark, root):

@@ -9,9 +9,11 @@ from .. import catalog
 from ..functions.lenient_json import MEASURE_KEYS
 from ..functions.loose_values import safe_float as safe_float_expr
 from ..functions.loose_values import safe_int as safe_int_expr
+from ..operators import events as E
 from ..operators import ingest as I
 from ..operators import rate_limits as RL
-from ..session import durable, ensure_checkpoint_dir
+from ..operators.merge import append_missing, write_table
+from ..session import durable, ensure_checkpoint_dir, work_dir
 from .ingest import ingest_messages
 from .ingest import ingestion_metrics as metrics_of
 
@@ -24,12 +26,27 @@ def _run(spark, root):
     return ingest_messages(_messages(spark, root), catalog.load(spark, root, "devices"))
 
 
-def ingest_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).stored
+def ingest_sensor_messages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest all messages and return the stored readings.
 
+    Written under ``out_dir`` (a fresh work folder if not given): ``logs``,
+    ``quarantine``, an ``outbox`` event and a ``live_feed`` message for each reading,
+    and ``metrics`` by device. A rerun adds only what is missing."""
+    out_dir = out_dir or work_dir(spark, "ingest")
+    done = _run(spark, root)
+    logs = append_missing(done.stored, f"{out_dir}/logs", "log_id")
+    append_missing(done.quarantined, f"{out_dir}/quarantine", "seq")
+    no_devices = catalog.load(spark, root, "devices").limit(0)
+    append_missing(E.derive_outbox_events(logs, no_devices), f"{out_dir}/outbox", "event_id")
+    append_missing(E.live_feed(logs), f"{out_dir}/live_feed", "log_id")
+    write_table(metrics_of(done.parsed, done.device_limits, done.global_limits), f"{out_dir}/metrics")
+    return logs
 
-def quarantined_messages(spark, root):
-    return _run(spark, root).quarantined
+
+def quarantined_messages(spark, root, table=None):
+    """Append the rejected messages to the table at ``table`` (a fresh work folder if
+    not given) and return it."""
+    return append_missing(_run(spark, root).quarantined, table or work_dir(spark, "quarantine"), "seq")
 
 
 def filter_topic(spark, root):
@@ -97,18 +114,13 @@ def _value_json(kind, text):
 
 
 def safe_float(spark, root):
-    acc = _accepted(spark, root)
-    parts = []
+    fields = []
     for k in MEASURE_KEYS:
         kind, text, num = F.col(f"{k}_kind"), F.col(f"{k}_text"), F.col(f"{k}_num")
-        parts.append(acc.where(kind != "absent").select(
-            "seq", F.lit(k).alias("field"),
-            _value_json(kind, text).alias("value_json"),
-            safe_float_expr(kind, text, num).alias("result")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        fields.append(F.struct(F.lit(k).alias("field"), _value_json(kind, text).alias("value_json"),
+                               safe_float_expr(kind, text, num).alias("result"), (kind != "absent").alias("present")))
+    return (_accepted(spark, root).select("seq", F.inline(F.array(*fields)))
+            .where("present").drop("present"))
 
 
 def safe_int(spark, root):
@@ -128,9 +140,8 @@ def merge_metadata(spark, root):
 def recent_timings(spark, root):
     """The newest thousand per-message delays of the ingest step: for each
     stored reading, milliseconds from its reading time to its arrival."""
-    from ..operators.events import recent_timings as newest
     stored = _run(spark, root).stored
     timings = stored.select(
         F.col("log_id").alias("seq"),
         (F.expr("timestampdiff(MICROSECOND, timestamp, created_at)") / 1000.0).alias("duration_ms"))
-    return newest(timings, 1000)
+    return E.recent_timings(timings, 1000)

@@ -45,8 +45,15 @@ def running_device_state(spark, root):
     return RM.running_device_state(_t(spark, root, "domain_events"), "event")
 
 
-def log_summary(spark, root):
-    return RM.log_summary(_t(spark, root, "logs"), _t(spark, root, "devices"))
+def _written(df, name, path):
+    """``df`` stored as the table at ``path`` (a fresh work folder if None)."""
+    path = path or os.path.join(work_dir(df.sparkSession, name), name)
+    M.write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def log_summary(spark, root, table=None):
+    return _written(RM.log_summary(_t(spark, root, "logs"), _t(spark, root, "devices")), "log_summary", table)
 
 
 LOG_SUMMARY_SQL = """
@@ -60,8 +67,8 @@ def _stats(spark, root):
     return R.daily_stats(_t(spark, root, "logs"), run_ts=RUN_TS_TEXT)
 
 
-def daily_stats_view(spark, root):
-    return RM.daily_stats_view(_stats(spark, root), _t(spark, root, "devices"))
+def daily_stats_view(spark, root, table=None):
+    return _written(RM.daily_stats_view(_stats(spark, root), _t(spark, root, "devices")), "daily_stats_view", table)
 
 
 DAILY_STATS_VIEW_SQL = f"""
@@ -73,8 +80,9 @@ FROM ({DAILY_STATS_SQL}) s JOIN devices d USING (device_id)
 """
 
 
-def device_summary(spark, root):
-    return RM.device_summary(_t(spark, root, "devices"), _t(spark, root, "logs"), AS_OF)
+def device_summary(spark, root, table=None):
+    return _written(RM.device_summary(_t(spark, root, "devices"), _t(spark, root, "logs"), AS_OF),
+                    "device_summary", table)
 
 
 DEVICE_SUMMARY_SQL = f"""
@@ -129,14 +137,10 @@ UNION ALL SELECT 'daily_stats_view', count(*) FROM ({DAILY_STATS_SQL}) s JOIN de
 """
 
 
-def copy_table(spark, root):
-    """Copy the readings into a new (empty) store table and return it."""
-    logs = _t(spark, root, "logs")
-    target_path = os.path.join(work_dir(spark, "copy_table"), "logs")
-    M.write_table(logs.limit(0), target_path)
-    merged = M.copy_missing(logs, spark.read.parquet(target_path))
-    M.write_table(merged, target_path + "_next")
-    return spark.read.parquet(target_path + "_next")
+def copy_table(spark, root, table=None):
+    """Copy the readings that the table at ``table`` lacks into it and return it.
+    Without a path, a new table in a work folder receives them all."""
+    return M.append_missing(_t(spark, root, "logs"), table or work_dir(spark, "copy_table"), "log_id")
 
 
 COPY_TABLE_SQL = "SELECT * FROM logs"
@@ -164,9 +168,13 @@ def merge_by_key(spark, root):
                           order_col="seq")
 
 
-def upsert_devices(spark, root):
-    records = M.device_records(_t(spark, root, "domain_events"))
-    return M.upsert_devices(_t(spark, root, "devices"), records)
+def upsert_devices(spark, root, out_dir=None):
+    """Apply the device records of the domain events: write the registry afterwards to
+    ``out_dir``/devices and one change event per applied record to ``out_dir``/outbox."""
+    out_dir = out_dir or work_dir(spark, "upsert_devices")
+    devices, records = _t(spark, root, "devices"), M.device_records(_t(spark, root, "domain_events"))
+    M.append_missing(M.device_change_events(devices, records), os.path.join(out_dir, "outbox"), "event_id")
+    return _written(M.upsert_devices(devices, records), "devices", os.path.join(out_dir, "devices"))
 
 
 def purge_devices(spark, root):

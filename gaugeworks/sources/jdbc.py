@@ -2,9 +2,9 @@
 
 The read is split into ``partitions`` ranges of the numeric key, so every
 task reads its own slice in parallel (no paging loop on one connection); the
-write appends in parallel, one connection per task. Combined with
-:func:`gaugeworks.operators.merge.copy_missing`, rows whose key the target
-already holds are skipped. Needs the database's JDBC driver on the classpath.
+write appends in parallel, one connection per task. A left anti join on the key
+before the write skips rows that the target already holds. Needs the database's
+JDBC driver on the classpath.
 """
 
 from __future__ import annotations

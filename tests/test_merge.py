@@ -72,12 +72,12 @@ def test_append_numbered_continues_the_ids_once_per_batch(spark):
     assert got == [(i + 1, i + 5) for i in range(1000)] + [(i + 1001, i + 5) for i in range(100)]
 
 
-def test_copy_missing_twice_is_once(spark, sf001):
-    logs = catalog.load(spark, sf001, "logs")
-    target = logs.where("log_id % 3 = 0")
-    once = M.copy_missing(logs, target)
-    twice = M.copy_missing(logs, once)
-    assert once.count() == twice.count() == logs.count()
+def test_appending_missing_rows_twice_is_once(spark, sf001, tmp_path):
+    logs, table = catalog.load(spark, sf001, "logs"), str(tmp_path / "logs")
+    M.append_missing(logs.where("log_id % 3 = 0"), table, "log_id")
+    for _ in range(2):
+        copied = M.append_missing(logs, table, "log_id")
+        assert copied.count() == logs.count() and copied.exceptAll(logs).isEmpty()
 
 
 def test_refresh_keeps_ids_and_corrects_late_rows(spark, sf001):
