@@ -106,10 +106,6 @@ def low_battery(logs: DataFrame, threshold: float = 20) -> DataFrame:
             .select("log_id", "device_id", "timestamp", "battery_level"))
 
 
-def low_battery_devices(logs: DataFrame, threshold: float = 20) -> DataFrame:
-    return low_battery(logs, threshold).select("device_id").distinct()
-
-
 def top_devices(logs: DataFrame, k: int = 5, day=None) -> DataFrame:
     """The ``k`` devices with the highest mean temperature (nulls last, ties by id)."""
     src = readings_on_date(logs, day) if day is not None else logs
@@ -222,11 +218,19 @@ def metric_correlation(logs: DataFrame, device_id=None) -> DataFrame:
 
 
 def metric_correlation_summary(logs: DataFrame) -> DataFrame:
-    """Pearson correlation of temperature and humidity per device."""
-    pairs = metric_correlation(logs)
-    return pairs.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr(F.col("temperature").cast("double"), F.col("humidity").cast("double")).alias("corr"))
+    """Pearson correlation of temperature and humidity per device, null where either
+    never changes. Sums of whole hundredths are exact, so row order does not matter."""
+    cents = lambda m: (F.col(m) * 100).cast("decimal(10,0)")
+    sums = (metric_correlation(logs).select("device_id", cents("temperature").alias("t"), cents("humidity").alias("h"))
+            .groupBy("device_id").agg(
+                F.count(F.lit(1)).alias("pair_count"),
+                *[F.sum(F.expr(e)).alias(name) for name, e in
+                  (("t", "t"), ("h", "h"), ("tt", "t * t"), ("hh", "h * h"), ("th", "t * h"))]))
+    spread = lambda product, x, y: F.expr(
+        f"cast(pair_count as decimal(18,0)) * {product} - {x} * {y}").cast("double")
+    moves = F.sqrt(spread("tt", "t", "t")) * F.sqrt(spread("hh", "h", "h"))
+    return sums.select("device_id", "pair_count",
+                       F.when(moves > 0, spread("th", "t", "h") / moves).alias("correlation"))
 
 
 def recent_daily_stats(stats: DataFrame, as_of=None, n: int = 7, k=None) -> DataFrame:

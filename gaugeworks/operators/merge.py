@@ -74,14 +74,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def append_missing(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Append the ``rows`` whose ``key`` the table at ``path`` lacks; return the table.
+def append_missing(rows: DataFrame, path: str, key: str | list[str]) -> DataFrame:
+    """Append the ``rows`` whose ``key`` (a column or several) the table at ``path`` lacks; return the table.
 
     Nothing stored is rewritten, and appending the same rows again adds none.
     One writer at a time.
     """
     spark = rows.sparkSession
-    if _exists(spark, path) and _has_data(spark, path):
+    if table_exists(spark, path):
         rows = rows.join(spark.read.schema(rows.schema).parquet(path).select(key), key, "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -166,6 +166,11 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path``."""
+    return _exists(spark, path) and _has_data(spark, path)
+
+
 def purge(tables: dict[str, DataFrame], device_ids: DataFrame) -> dict[str, DataFrame]:
     """Each table without the rows of the given devices (exact match)."""
     ids = device_ids.select("device_id").distinct()
