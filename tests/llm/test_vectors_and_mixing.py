@@ -39,6 +39,22 @@ def test_vector_links_equal_brute_force(spark):
             assert (r["n_links"], r["component_id"]) == (linked[i].sum() - 1, group[i])
 
 
+def test_links_in_a_crowded_label_larger_than_the_window(spark):
+    # Pairs at a cosine just above the limit among vectors that are all much alike.
+    rng = np.random.default_rng(4)
+    n, size = 5 * vector_duplicates.WINDOW, 192
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    mixed = lambda x, share: unit(share ** 0.5 * x + (1 - share) ** 0.5 * unit(rng.normal(size=(n, size))))
+    centre = mixed(np.eye(size)[:1], 0.95)
+    x = np.concatenate([mixed(centre, 0.936), mixed(centre, 0.936)]).astype(np.float32)
+    exact = unit(x.astype(float))
+    linked = np.concatenate([part @ exact.T >= 0.93 for part in np.array_split(exact, 8)])
+    table = spark.createDataFrame([(i, v.tolist(), 0, "") for i, v in enumerate(x)], SCHEMA)
+    got = {r["vec_id"]: r["n_links"] for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+    assert n < linked.sum() - 2 * n < 4 * n
+    assert [got[i] for i in range(2 * n)] == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     table, rows = vectors(spark)
     usable = top_k.usable_vectors(table)
