@@ -4,7 +4,8 @@ Suffixes are compared by their first ``length`` bytes, as everything beyond is
 irrelevant here, and only where a repetition is possible: every string of that
 length has a smallest inner piece, and strings that are equal share it. Strings
 with one piece meet in a family of sorted indexes. A new batch is sorted, scanned
-against the levels there are, and levels of equal size merge.
+against the levels there are, and levels of equal size merge. Where a piece is so
+common that its strings would crowd one task, their hashes are dealt out instead.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from gaugeworks.llm.storage import prepare, stored
 from gaugeworks.llm.words import blocks, mix
 
 PIECE = 64            # bytes of the pieces whose smallest hash stands for a string
+MOST = 1 << 18        # strings with one piece that meet in one task
 _BASE = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 _VALUE = np.random.Generator(np.random.PCG64(3)).integers(0, 2 ** 64, 256, np.uint64)
@@ -149,9 +151,6 @@ def _repeated(length: int):
         family, piece = IndexFamily(), None
         for batch, parts in blocks(batches, "part"):
             pieces = batch.column("piece").to_numpy()
-            if pieces[0] != piece:        # batches come sorted: no later string can match
-                family = IndexFamily()
-            piece = pieces[-1]
             sizes = np.array([len(p) for p in parts])
             data = np.frombuffer(b"".join(parts), np.uint8)
             begin, count = np.cumsum(sizes) - sizes, sizes - length + 1
@@ -159,7 +158,70 @@ def _repeated(length: int):
             hashes = string_hashes(data, length, np.repeat(begin, count) + inner)
             places = np.stack([np.repeat(batch.column("key").to_numpy(), count),
                                np.repeat(batch.column("first").to_numpy(), count) + inner], axis=1)
-            yield _joined(family.add(hashes, places), length)
+            # Batches come sorted: only strings with the last piece can match later ones.
+            cut = int(count[:np.argmax(pieces == pieces[-1])].sum())
+            if cut:
+                yield _joined(family.add(hashes[:cut], places[:cut]), length)
+            if cut or pieces[0] != piece:
+                family = IndexFamily()
+            piece = pieces[-1]
+            yield _joined(family.add(hashes[cut:], places[cut:]), length)
+    return run
+
+
+def _neighbours(*columns: np.ndarray) -> np.ndarray:
+    """Whether each sorted row equals the one before it; the first does not."""
+    same = np.zeros(len(columns[0]), bool)
+    same[1:] = np.logical_and.reduce([c[1:] == c[:-1] for c in columns])
+    return same
+
+
+_HASHED = "hash long, piece long, key long, start long, end long, found boolean"
+
+
+def _hashed(length: int):
+    """Hashes of strings, one of each kind for a block of texts, and the stretches
+    (``found``) that are repeated within the block."""
+    def run(batches):
+        for batch, texts in blocks(batches):
+            out = []
+            for key, text, runs in zip(batch.column("key").to_pylist(), texts, batch.column("runs")):
+                first, last, piece = (runs.values.field(c).to_numpy() for c in ("first", "last", "piece"))
+                count = last - first + 1
+                start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+                hashes = string_hashes(np.frombuffer(text, np.uint8), length, start).astype(np.int64)
+                out.append((hashes, np.repeat(piece, count), np.full(len(start), key), start))
+            hashes, piece, key, start = (np.concatenate(c) for c in zip(*out))
+            order = np.lexsort((piece, hashes))
+            hashes, piece, key, start = (c[order] for c in (hashes, piece, key, start))
+            same = _neighbours(hashes, piece)
+            one = ~same
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (hashes[one], piece[one], key[one], start[one], start[one] + length)),
+                 pa.array(np.zeros(one.sum(), bool))], ["hash", "piece", "key", "start", "end", "found"])
+            again = same | np.append(same[1:], False)
+            spans = _joined(np.stack([key[again], start[again]], axis=1), length)
+            yield pa.RecordBatch.from_arrays(
+                [spans.column("key"), spans.column("start"), *spans.columns, pa.array(np.ones(len(spans), bool))],
+                ["hash", "piece", "key", "start", "end", "found"])
+    return run
+
+
+def _met(length: int):
+    """Stretches of the strings whose hashes meet in a sorted partition."""
+    def run(batches):
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = pa.concat_batches([last, batch]) if last is not None else batch
+            last = batch.slice(len(batch) - 1)
+            found = batch.column("found").to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(found)).select(["key", "start", "end"])
+            hashes, piece, key, start = (batch.column(c).to_numpy()[~found] for c in ("hash", "piece", "key", "start"))
+            same = _neighbours(hashes, piece)
+            again = same | np.append(same[1:], False)[:len(same)]
+            yield _joined(np.stack([key[again], start[again]], axis=1), length)
     return run
 
 
@@ -184,28 +246,40 @@ def _remaining():
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 400, most: int = MOST) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text`` for each row of
     ``docs(doc_id, text)``.
 
     Every byte of the UTF-8 text that lies in a string of ``length`` bytes which also
     starts anywhere else, in the same text too, is removed. Null counts as empty;
     texts shorter than ``length`` stay whole. What remains may end inside a
-    character, so it is binary. Rows with equal texts get equal results.
+    character, so it is binary. Rows with equal texts get equal results. Strings with
+    one piece are compared in one task if there are up to ``most``, else in many.
     """
     spark = docs.sparkSession
     prepare(spark)
     texts = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
     runs = stored(texts.select("key", "text").mapInArrow(
         _runs(length), "key long, first long, last long, piece long, again boolean"), "string-runs")
-    shared = runs.groupBy("piece").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again")
-    by_text = (runs.join(shared.select("piece"), "piece", "left_semi").distinct()
-               .groupBy("key").agg(F.collect_list(F.struct("first", "last", "piece")).alias("runs")))
-    parts = texts.select("key", "text").join(by_text, "key").mapInArrow(
-        _cut(length), "piece long, key long, first long, part binary")
-    spans = (parts.repartition("piece").sortWithinPartitions("piece")
-             .mapInArrow(_repeated(length), "key long, start long, end long").distinct()
-             .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    shared = stored(runs.groupBy("piece").agg(F.count("*").alias("n"), F.max("again").alias("again"),
+                                              F.sum(F.expr("last - first + 1")).alias("strings"))
+                    .where("n > 1 or again").select("piece", "strings"), "shared-pieces")
+
+    def with_runs(pieces: DataFrame) -> DataFrame:
+        by_text = (runs.join(pieces, "piece", "left_semi").distinct()
+                   .groupBy("key").agg(F.collect_list(F.struct("first", "last", "piece")).alias("runs")))
+        return texts.select("key", "text").join(by_text, "key")
+
+    spans = (with_runs(shared.where(F.col("strings") <= most))
+             .mapInArrow(_cut(length), "piece long, key long, first long, part binary")
+             .repartition("piece").sortWithinPartitions("piece")
+             .mapInArrow(_repeated(length), "key long, start long, end long"))
+    common = shared.where(F.col("strings") > most)
+    if not common.isEmpty():
+        spans = spans.union(with_runs(common).mapInArrow(_hashed(length), _HASHED)
+                            .repartition("hash").sortWithinPartitions("found", "hash", "piece")
+                            .mapInArrow(_met(length), "key long, start long, end long"))
+    spans = (spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, t) for n, t in (
         ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()),
         ("kept_sha256", T.StringType()), ("kept_text", T.BinaryType())))])

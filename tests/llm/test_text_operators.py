@@ -72,7 +72,8 @@ def test_sketches_merge_and_estimate():
     assert abs(near_duplicates.likely_jaccard(x[None], y[None], n, n)[0] - 2500 / 3500) < 0.15
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [repeated_passages.MOST, 60, 0])
+def test_repeated_passages_equal_brute_force(spark, most):
     rng = random.Random(3)
     word = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     shared, long_shared = word(90), word(300)
@@ -81,7 +82,7 @@ def test_repeated_passages_equal_brute_force(spark):
     texts += [texts[8]]
     size, docs = 100, [(t or "").encode() for t in texts] + [b"no id here at all"]
     seen = collections.Counter(t[i:i + size] for t in [*docs, docs[0]] for i in range(len(t) - size + 1))
-    rows = repeated_passages.remove_repeated_passages(frame(spark, texts), size).collect()
+    rows = repeated_passages.remove_repeated_passages(frame(spark, texts), size, most).collect()
     assert len(rows) == len(texts) + 2
     for r in rows:
         text = docs[r["doc_id"] if r["doc_id"] is not None else -1]
