@@ -19,7 +19,7 @@ from gaugeworks.llm.storage import stored
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in some language: those without letters go."""
     found = language_id.identify_languages(docs, language_id.fit_languages(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    return found.where("lang_score > 0").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

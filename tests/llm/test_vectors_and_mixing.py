@@ -100,6 +100,12 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert all(abs(taken[s] - target[s]) <= 12 for s in target)
 
 
+def test_language_stage_without_any_known_language(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "12 !", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_stages_keep_clean_documents(spark):
     # Invented documents; the address is made up.
     body = lambda i: " ".join(f"t{i}x{k}" for k in range(40))
