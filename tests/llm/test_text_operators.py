@@ -205,6 +205,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.95
 
 
+def test_threshold_of_a_balanced_sample_fits_the_whole_table():
+    rng = np.random.default_rng(7)
+    toxic = (np.arange(40_000) % 40 == 0).astype(float)
+    logits = rng.normal(size=len(toxic)) + 2 * toxic
+    whole = toxicity.calibrate(logits, toxic, np.ones(len(toxic)))
+    some = (toxic == 1) | (np.arange(len(toxic)) % 40 == 1)
+    sampled = toxicity.calibrate(logits[some], toxic[some], np.where(toxic[some] == 1, 1.0, 39.0))
+    assert abs(sampled - whole) < 0.4 and sampled > 1.5
+
+
 def test_personal_data_places_and_masks(spark):
     # All addresses and numbers are invented; 4111111111111111 is a public test number.
     text = "é mail ab.c@d-e.org, ip 10.0.0.1 or 300.1.1.1, card 4111 1111-1111 1111 not 4111111111111112, +1 (499) 555-6503."
