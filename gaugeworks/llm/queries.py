@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm import (bpe, language_id, language_model, mixing, near_duplicates, personal_data,
+from gaugeworks.llm import (bpe, language_id, language_model, mixing, near_duplicates, packing, personal_data,
                             top_k, toxicity, vector_duplicates)
 from gaugeworks.llm import repeated_passages as passages
 
@@ -96,3 +96,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(_fold(5) > 0))
     found = language_id.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each piece of the tokenised documents lies in sequences of 1024 tokens."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(_table(spark, root, "documents"), vocabulary)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "sequence_id", "offset")
