@@ -21,25 +21,26 @@ def components(links: DataFrame) -> DataFrame:
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                    "links")
     steps = []
-    left = links
+    # The seed is data, not a constant, so that every round has the same plan and
+    # the driver compiles it once.
+    left = links.withColumn("seed", F.xxhash64("a").bitwiseAND(F.lit(0)))
     while not left.isEmpty():
-        ranked = lambda c: F.struct(F.xxhash64(c, F.lit(len(steps))).alias("h"), F.col(c).alias("v"))
-        both = left.select("a", "b").union(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = stored(both.groupBy("a").agg(F.min(ranked("b")).alias("n"))
-                      .select(F.col("a").alias("id"),
-                              F.least(F.col("n"), ranked("a"))["v"].alias("to")), "contraction")
+        both = left.select("a", "b", "seed").union(left.select("b", "a", "seed"))
+        ranked = lambda c: F.struct(F.xxhash64(c, "seed").alias("h"), F.col(c).alias("v"))
+        step = stored(both.groupBy("a", "seed").agg(F.min(ranked("b")).alias("n"))
+                      .select(F.col("a").alias("id"), F.least("n", ranked("a"))["v"].alias("to")), "contraction")
         steps.append(step)
         left = stored(left.join(step.select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
                       .join(step.select(F.col("id").alias("b"), F.col("to").alias("y")), "b")
                       .where("x <> y")
-                      .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                      .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
+                              F.xxhash64("seed").alias("seed"))
                       .distinct(), "links")
     if not steps:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
-    labels = steps[0]
-    for step in steps[1:]:
-        labels = (labels.join(step.select(F.col("id").alias("to"), F.col("to").alias("next")), "to", "left")
-                  .select("id", F.coalesce("next", "to").alias("to")))
-    labels = stored(labels, "labels")
+    labels = steps.pop()
+    while steps:        # from the few vertices left at the end back to all of them
+        after = labels.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        labels = stored(steps.pop().join(after, "to", "left").select("id", F.coalesce("next", "to").alias("to")), "labels")
     smallest = labels.groupBy("to").agg(F.min("id").alias("component_id"))
     return labels.join(smallest, "to").select("id", "component_id")
