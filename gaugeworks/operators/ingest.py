@@ -45,7 +45,7 @@ def topic_filter_regex(subscription: str) -> str:
             continue
         piece = "[^/]*" if level == "+" else "\\Q" + level.replace("\\E", "\\E\\\\E\\Q") + "\\E"
         out.append(piece if i == 0 else "/" + piece)
-    return "^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + r"(?![\s\S])"
 
 
 _END_MARK = "end of payload"
@@ -242,7 +242,7 @@ def normalize_readings(valid_rows: DataFrame) -> DataFrame:
 # ISO-8601 date or date-time: 'T' or space, optional seconds and fraction,
 # optional 'Z' or numeric offset (ignored: the wall clock is kept).
 ISO_TIMESTAMP = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
-                 r"(?:Z|z|[+-]\d{2}(?::?\d{2})?)?$")
+                 r"(?:Z|z|[+-]\d{2}(?::?\d{2})?)?\z")
 
 
 def parse_iso_wall_clock(text: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from .. import catalog
 from ..operators import events as E
-from ..operators.merge import append_missing
-from ..session import work_dir
+from ..operators.merge import append_missing, table_exists
+from ..session import durable, work_dir
 from ..sources.records import decode_records as decode
 from .defaults import RUN_TS_TEXT
 
@@ -93,15 +93,24 @@ FROM ({_ATTEMPT_SUMMARY_SQL})
 
 def publish_outbox(spark, root, out_dir=None):
     """Write a record for each pending event to ``out_dir``/records, and the attempt
-    that delivered it to ``out_dir``/attempts; return the records.
+    that delivered it to ``out_dir``/attempts; return the records sent by this run.
 
-    ``out_dir`` is a fresh work folder if not given. After a stop between the two
-    writes, a rerun records the missing attempts and sends no record twice."""
+    ``out_dir`` is a fresh work folder if not given. Recorded attempts count, so the
+    next run sends only what is pending then. After a stop between the two writes, a
+    rerun records the missing attempts and sends no record twice."""
     out_dir = out_dir or work_dir(spark, "publish_outbox")
     outbox, attempts = _t(spark, root, "outbox_events"), _t(spark, root, "publish_attempts")
-    records = append_missing(E.publish_records(outbox, attempts, RUN_TS_TEXT), f"{out_dir}/records", "event_id")
-    delivered = records.select("event_id", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"))
-    append_missing(E.attempts_of(records, delivered, attempts, RUN_TS_TEXT), f"{out_dir}/attempts", "event_id")
+
+    def record(sent):
+        delivered = sent.select("event_id", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"))
+        return append_missing(E.attempts_of(sent, delivered, attempts, RUN_TS_TEXT), f"{out_dir}/attempts", "event_id")
+    tried = attempts
+    if table_exists(spark, f"{out_dir}/records"):
+        earlier = record(spark.read.parquet(f"{out_dir}/records"))
+        tried = attempts.unionByName(earlier, allowMissingColumns=True)
+    records = durable(E.publish_records(outbox, tried, RUN_TS_TEXT))
+    append_missing(records, f"{out_dir}/records", "event_id")
+    record(records)
     return records
 
 

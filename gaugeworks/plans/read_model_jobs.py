@@ -13,12 +13,17 @@ from .. import catalog
 from ..operators import merge as M
 from ..operators import read_models as RM
 from ..operators import rollups as R
-from ..session import work_dir
+from ..operators.versioned import merge_versioned, read_versioned, replace_versioned
+from ..session import durable, work_dir
 from .defaults import AS_OF, AS_OF_TEXT, RUN_TS_TEXT
 from .oracle_sql import exact_mean_double_sql
 from .reports import DAILY_STATS_SQL
 
 
+#: What identifies a row of each read model.
+KEYS = {"log_summary": ["log_id"], "device_summary": ["device_id"], "daily_stats_view": ["device_id", "date"]}
+
+
 def _t(spark, root, name):
     return catalog.load(spark, root, name)
 
@@ -46,10 +51,9 @@ def running_device_state(spark, root):
 
 
 def _written(df, name, path):
-    """``df`` stored as the table at ``path`` (a fresh work folder if None)."""
-    path = path or os.path.join(work_dir(df.sparkSession, name), name)
-    M.write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` as the newest version of the table at ``path`` (a fresh work folder if
+    None). The version before stays readable."""
+    return replace_versioned(df, path or os.path.join(work_dir(df.sparkSession, name), name), KEYS[name])
 
 
 def log_summary(spark, root, table=None):
@@ -67,8 +71,28 @@ def _stats(spark, root):
     return R.daily_stats(_t(spark, root, "logs"), run_ts=RUN_TS_TEXT)
 
 
+def upsert_daily_stats_view(stats: DataFrame, devices: DataFrame, table: str) -> DataFrame:
+    """Bring the view at ``table`` up to date with ``stats`` and return it.
+
+    Days whose measures changed take the new ones but keep their id, device name and
+    type, and creation time. Only the buckets that hold such days, or new ones, are
+    written again; without any, nothing is."""
+    spark, day = stats.sparkSession, KEYS["daily_stats_view"]
+    rows = RM.daily_stats_view(stats, devices)
+    measures = [c for c in rows.columns if c.startswith(("avg_", "min_", "max_")) or c == "record_count"]
+    known = read_versioned(spark, table)
+    if known is not None:
+        before = known.select(*day, F.struct(*measures).alias("before"))
+        rows = rows.join(before, day, "left").where(~F.struct(*measures).eqNullSafe(F.col("before"))).select(*rows.columns)
+    upsert = lambda view, changes: M.merge_by_key(view, changes, day, update_cols=[*measures, "updated_at"])
+    return merge_versioned(spark, table, durable(rows), day, upsert)
+
+
 def daily_stats_view(spark, root, table=None):
-    return _written(RM.daily_stats_view(_stats(spark, root), _t(spark, root, "devices")), "daily_stats_view", table)
+    """Upsert the daily statistics of registered devices into the view at ``table``
+    (a fresh work folder if None)."""
+    table = table or os.path.join(work_dir(spark, "daily_stats_view"), "daily_stats_view")
+    return upsert_daily_stats_view(_stats(spark, root), _t(spark, root, "devices"), table)
 
 
 DAILY_STATS_VIEW_SQL = f"""
@@ -107,7 +131,6 @@ def initial_sync_tables(devices: DataFrame, logs: DataFrame, stats: DataFrame, a
                         out_dir: str) -> DataFrame:
     """Write device_summary, log_summary and daily_stats_view under
     ``out_dir`` (each replaced whole) and return their row counts."""
-    spark = devices.sparkSession
     built = {
         "device_summary": RM.device_summary(devices, logs, as_of),
         "log_summary": RM.log_summary(logs, devices),
@@ -115,9 +138,7 @@ def initial_sync_tables(devices: DataFrame, logs: DataFrame, stats: DataFrame, a
     }
     parts = []
     for name, df in built.items():
-        path = os.path.join(out_dir, name)
-        M.write_table(df, path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(replace_versioned(df, os.path.join(out_dir, name), KEYS[name]).agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     out = parts[0]
     for p in parts[1:]:

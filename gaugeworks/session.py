@@ -93,15 +93,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def durable(df):
-    """``df`` materialised to the reliable checkpoint folder, lineage cut.
-
-    The rows are persisted first, so that writing the checkpoint does not
-    compute them a second time; the cache is dropped once the checkpoint is
-    written. Executors lost later re-read the checkpoint files.
-    """
-    from pyspark import StorageLevel
+    """``df`` written once to the shared folder and read back: its lineage is cut,
+    and executors lost later read the written rows again."""
     ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = work_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

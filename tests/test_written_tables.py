@@ -31,7 +31,8 @@ def test_publishing_resumes_without_repeating(spark, sf0001, tmp_path):
     # Stopped after the records were written: the attempts are recorded by the rerun.
     event_jobs.append_missing(first, str(tmp_path / "stopped" / "records"), "event_id")
     for folder in (tmp_path, tmp_path / "stopped"):
-        assert event_jobs.publish_outbox(spark, sf0001, str(folder)).count() == sent
+        assert event_jobs.publish_outbox(spark, sf0001, str(folder)).isEmpty()
+        assert _rows(spark, folder / "records") == sent > 0
         attempts = spark.read.parquet(str(folder / "attempts"))
         assert attempts.count() == attempts.select("event_id").distinct().count() == sent
         assert attempts.where("not ok").isEmpty()
