@@ -191,5 +191,5 @@ def live_feed(logs: DataFrame) -> DataFrame:
 
 
 def recent_timings(timings: DataFrame, keep: int = 1000) -> DataFrame:
-    """The newest ``keep`` timings by ``seq`` (a distributed take-ordered)."""
-    return timings.orderBy(F.desc("seq")).limit(int(keep))
+    """The ``keep`` timings recorded last (a distributed take-ordered)."""
+    return timings.orderBy(F.desc("timing_id")).limit(int(keep))

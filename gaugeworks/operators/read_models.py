@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import exact_mean_double, ts_literal
 from ..operators.ingest import parse_iso_wall_clock
-from .asof import asof_lookup
+from .asof import asof_lookup, ordinal_within
 
 KNOWN_EVENT_TYPES = ("device.created", "device.updated", "log.created", "stats.updated", "alert.created")
 DEVICE_ATTRS = ("device_name", "device_type", "location", "status")
@@ -53,6 +53,11 @@ def _with_fields(df: DataFrame, names) -> DataFrame:
     return df
 
 
+def with_device_id(device_events: DataFrame) -> DataFrame:
+    """Device events with the ``device_id`` that their data names."""
+    return device_events.withColumn("device_id", _data_field("device_id")[1])
+
+
 def device_versions(domain_events: DataFrame) -> DataFrame:
     """Every state of each device's read-model row, with the seq it starts at.
 
@@ -91,6 +96,27 @@ def apply_device_events(domain_events: DataFrame) -> DataFrame:
                     F.col("v.created_at").alias("created_at"), F.col("v.updated_at").alias("updated_at")))
 
 
+def device_history(domain_events: DataFrame) -> DataFrame:
+    """Every version of each device's attributes with the span of ``seq`` it holds for.
+
+    Only events that change an attribute open a version. ``to_seq`` is where the next
+    one starts, null for the newest.
+    """
+    states = device_versions(domain_events)
+    # Odd and even places let each state look up the one before it, not itself.
+    place = lambda shift: (F.col("seq") * 2 + shift).alias("place")
+    held = ["seq", *DEVICE_ATTRS]
+    found = asof_lookup(states.select("*", place(0)), states.select("*", place(1)), "device_id", "place", held,
+                        prefix="before_")
+    same = [F.col(a).eqNullSafe(F.col(f"before_{a}")) for a in DEVICE_ATTRS]
+    opened = found.where(F.col("before_seq").isNull() | F.array_contains(F.array(*same), False)).select(
+        "device_id", *DEVICE_ATTRS, F.col("seq").alias("from_seq"), F.col("updated_at").alias("valid_from"))
+    opened = ordinal_within(opened, "device_id", "from_seq", name="version").withColumn("version", F.col("version").cast("int"))
+    following = opened.select("device_id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"))
+    return opened.join(following, ["device_id", "version"], "left").select(
+        "device_id", "version", *DEVICE_ATTRS, "from_seq", "valid_from", "to_seq")
+
+
 LOG_FIELDS = ("log_id", "device_id", "timestamp", "temperature", "humidity", "pressure",
               "battery_level", "signal_strength", "status")
 

@@ -138,10 +138,8 @@ def merge_metadata(spark, root):
 
 
 def recent_timings(spark, root):
-    """The newest thousand per-message delays of the ingest step: for each
-    stored reading, milliseconds from its reading time to its arrival."""
-    stored = _run(spark, root).stored
-    timings = stored.select(
-        F.col("log_id").alias("seq"),
-        (F.expr("timestampdiff(MICROSECOND, timestamp, created_at)") / 1000.0).alias("duration_ms"))
-    return E.recent_timings(timings, 1000)
+    """The thousand ingest durations recorded last."""
+    return E.recent_timings(catalog.load(spark, root, "message_timings"), 1000)
+
+
+RECENT_TIMINGS_SQL = "SELECT * FROM message_timings ORDER BY timing_id DESC LIMIT 1000"

@@ -42,6 +42,10 @@ def apply_device_events(spark, root):
     return RM.apply_device_events(_t(spark, root, "domain_events"))
 
 
+def device_history(spark, root):
+    return RM.device_history(_t(spark, root, "domain_events"))
+
+
 def enrich_log_events(spark, root):
     return RM.enrich_log_events(_t(spark, root, "domain_events"))
 

@@ -3,9 +3,13 @@ with a DuckDB statement restating the same result over views of the tables."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import catalog
+from ..functions.columns import ts_literal
 from ..operators import analytics as A
 from ..operators import rollups as R
 from .defaults import AS_OF, AS_OF_DATE, AS_OF_TEXT, FOCUS_DEVICE, RUN_TS_TEXT
@@ -279,7 +283,9 @@ WHERE timestamp > TIMESTAMP '{AS_OF_TEXT}' - INTERVAL 24 HOURS GROUP BY device_i
 
 
 def recent_daily_stats(spark, root):
-    stats = R.daily_stats(_logs(spark, root), run_ts=RUN_TS_TEXT)
+    # Older readings are left out in the scan.
+    since = ts_literal(f"{AS_OF_DATE - timedelta(days=7)} 00:00:00")
+    stats = R.daily_stats(_logs(spark, root).where(F.col("timestamp") >= since), run_ts=RUN_TS_TEXT)
     return A.recent_daily_stats(stats, AS_OF, 7)
 
 

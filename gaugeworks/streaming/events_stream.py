@@ -1,10 +1,10 @@
 """Applying domain events to the query-side read models, once per event.
 
 Events are de-duplicated by id, however late a copy comes, applied in seq
-order, and recorded in the ledger. Each
-micro-batch reads the read models left by the previous batch, so a batch's
-effect depends only on earlier batches; outputs are written per batch id, so
-a replayed batch rewrites the same rows.
+order, and recorded in the ledger. Device events take their place by seq also when
+they land late: the versions of their devices are written again, and the log
+summaries that they change are replaced. Each micro-batch depends only on earlier
+ones; outputs are written per batch id, so a replayed batch rewrites the same rows.
 
 Read models kept: the device model (first create wins, later updates replace
 all attributes), log summaries (first event per log id, with the device
@@ -24,8 +24,9 @@ from ..functions.columns import ts_literal
 from ..operators import read_models as RM
 from ..operators.asof import asof_lookup
 from ..operators.merge import merge_by_key
+from ..operators.versioned import merge_versioned, read_versioned
 from ..session import durable, ensure_checkpoint_dir
-from .sinks import newest_batch, read_batch, read_batches, write_batch
+from .sinks import newest_batch, read_batch, read_batches, standing, write_batch
 
 ATTRS = list(RM.DEVICE_ATTRS)
 MODEL_SCHEMA = ("device_id string, device_name string, device_type string, location string, "
@@ -54,64 +55,69 @@ class ApplyEventBatches:
         ledger = read_batches(spark, self.path("processed_events"), before=batch_id)
         events = RM.unprocessed_events(batch, ledger)
         events = durable(events.where(F.col("event_type").isin(*RM.KNOWN_EVENT_TYPES)))
-        model = self._prev(spark, "device_model", batch_id, MODEL_SCHEMA)
-        versions = durable(self._versions(events, model))
-        new_model = (versions.groupBy("device_id")
-                     .agg(F.max_by(F.struct(*ATTRS, "created_at", "updated_at", F.col("applied_seq").alias("seq")),
-                                   F.col("applied_seq")).alias("v"))
-                     .select("device_id", *[F.col(f"v.{c}").alias(c) for c in ATTRS + ["created_at", "updated_at", "seq"]]))
+        news = events.where(F.col("event_type").isin("device.created", "device.updated"))
+        write_batch(news, self.path("device_events"), batch_id)
+        kept = (spark.read.schema(events.schema.add("batch_id", "long")).parquet(self.path("device_events"))
+                .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        touched = durable(RM.with_device_id(news).groupBy("device_id").agg(F.min("seq").alias("first_seq")))
+        versions = durable(RM.device_versions(kept))
+        new_model = (versions.join(touched, "device_id", "left_semi").groupBy("device_id")
+                     .agg(F.max_by(F.struct(*ATTRS, "created_at", "updated_at", "seq"), F.col("seq")).alias("v"))
+                     .select("device_id", "v.*")
+                     .unionByName(self._prev(spark, "device_model", batch_id, MODEL_SCHEMA)
+                                  .join(touched, "device_id", "left_anti")))
         write_batch(new_model, self.path("device_model"), batch_id)
-        self._log_summaries(spark, events, versions, batch_id)
+        self._history(spark, kept, touched)
+        self._log_summaries(spark, events, versions, touched, batch_id)
         self._running_state(spark, events, batch_id)
         self._stats_24h(spark, events, batch_id)
         self._stats_view(spark, events, new_model, batch_id)
         write_batch(self._alerts(events), self.path("alerts"), batch_id)
         write_batch(RM.processed_ledger(events, self.processed_at), self.path("processed_events"), batch_id)
 
-    @staticmethod
-    def _versions(events: DataFrame, model: DataFrame) -> DataFrame:
-        dev = RM._with_fields(events.where(F.col("event_type").isin("device.created", "device.updated")),
-                              ["device_id"] + ATTRS).withColumn("device_id", F.col("__device_id"))
-        known = model.select("device_id").withColumn("__known", F.lit(True))
-        creates = (dev.where(F.col("event_type") == "device.created").join(known, "device_id", "left")
-                   .where(F.col("__known").isNull())
-                   .groupBy("device_id")
-                   .agg(F.min_by(F.struct("seq", "event_ts", *[F.col(f"__{a}") for a in ATTRS],
-                                          "__has_status"), F.col("seq")).alias("c"))
-                   .select("device_id", *[F.col(f"c.__{a}").alias(a) for a in ATTRS if a != "status"],
-                           F.when(F.col("c.__has_status"), F.col("c.__status")).otherwise(F.lit("active")).alias("status"),
-                           F.col("c.event_ts").alias("created_at"), F.col("c.event_ts").alias("updated_at"),
-                           F.col("c.seq").alias("seq")))
-        # A known device's attributes hold for all events of the batch; its own
-        # seq still decides whether a late update is newer.
-        base = model.select("device_id", *ATTRS, "created_at", "updated_at",
-                            F.lit(-1).cast("long").alias("seq"), F.col("seq").alias("applied_seq")
-                            ).unionByName(creates.withColumn("applied_seq", F.col("seq")))
-        starts = base.groupBy("device_id").agg(F.min("seq").alias("__from"),
-                                               F.first("created_at").alias("__created"))
-        ups = (dev.where(F.col("event_type") == "device.updated").join(starts, "device_id", "inner")
-               .where(F.col("seq") > F.col("__from"))
-               .select("device_id", *[F.col(f"__{a}").alias(a) for a in ATTRS],
-                       F.col("__created").alias("created_at"), F.col("event_ts").alias("updated_at"), "seq",
-                       F.col("seq").alias("applied_seq")))
-        return base.unionByName(ups)
-
-    def _log_summaries(self, spark, events, versions, batch_id):
-        reads = RM.reading_events(events)
-        first = (reads.groupBy("log_id")
-                 .agg(F.min_by(F.struct(*[F.col(c) for c in reads.columns]), F.col("seq")).alias("r"))
-                 .select("r.*"))
-        existing = read_batches(spark, self.path("log_summary"), before=batch_id)
-        if existing is not None:
-            first = first.join(existing.select("log_id"), "log_id", "left_anti")
-        enriched = asof_lookup(first, versions, "device_id", "seq", ["device_name", "device_type", "location"],
+    def _history(self, spark, device_events, touched):
+        """Write again the versions of the devices that had events."""
+        fresh = durable(RM.device_history(RM.with_device_id(device_events).join(touched, "device_id", "left_semi")))
+        merge_versioned(spark, self.path("device_history"), fresh, ["device_id"],
+                        lambda old, new: old.join(new, "device_id", "left_anti").unionByName(new))
+
+    def _log_summaries(self, spark, events, versions, touched, batch_id):
+        """Summaries of new readings, and of earlier ones for which a late event has
+        changed the device's attributes or the reading itself."""
+        def first_of(rows):
+            return (rows.groupBy("log_id").agg(F.min_by(F.struct(*rows.columns), F.col("seq")).alias("r")).select("r.*"))
+        reads = first_of(RM.reading_events(events))
+        write_batch(reads, self.path("reading_events"), batch_id)
+        replaced = spark.createDataFrame([], "log_id long, since long")
+        known = self.summaries(spark, batch_id)
+        if known is not None:
+            seen = (spark.read.schema(reads.schema.add("batch_id", "long")).parquet(self.path("reading_events"))
+                    .where(F.col("batch_id") < batch_id).drop("batch_id"))
+            again = seen.join(touched, "device_id").where("seq > first_seq").drop("first_seq")
+            repeated = seen.join(reads.select("log_id"), "log_id", "left_semi")
+            reads = first_of(reads.unionByName(again).unionByName(repeated).unionByName(
+                seen.join(again.select("log_id"), "log_id", "left_semi")))
+        enriched = asof_lookup(reads, versions, "device_id", "seq", ["device_name", "device_type", "location"],
                                prefix="__dev_")
         rows = enriched.select(
             "log_id", "device_id", F.col("__dev_device_name").alias("device_name"),
             F.col("__dev_device_type").alias("device_type"),
             F.col("__dev_location").alias("device_location"), "timestamp", "temperature", "humidity",
             "pressure", "battery_level", "signal_strength", "status", F.col("event_ts").alias("created_at"))
+        if known is not None:
+            before = known.select("log_id", F.struct(*rows.columns).alias("before"), F.col("batch_id").cast("long").alias("since"))
+            rows = durable(rows.join(before, "log_id", "left")
+                           .where(~F.struct(*rows.columns).eqNullSafe(F.col("before"))).drop("before"))
+            replaced, rows = rows.where("since is not null").select("log_id", "since"), rows.drop("since")
         write_batch(rows, self.path("log_summary"), batch_id)
+        write_batch(replaced, self.path("replaced_summaries"), batch_id)
+
+    def summaries(self, spark, before=None):
+        """The log summaries that hold, with the ``batch_id`` that wrote each."""
+        if before == 0:
+            return None
+        replaced = spark.read.schema("log_id long, since long, batch_id long").parquet(self.path("replaced_summaries"))
+        return standing(spark, self.path("log_summary"), replaced, ["log_id"], before)
 
     def _running_state(self, spark, events, batch_id):
         prev = self._prev(spark, "device_state", batch_id, STATE_SCHEMA)
@@ -137,7 +143,7 @@ class ApplyEventBatches:
             return
         from ..operators.rollups import device_stats_24h
         touched = RM.reading_events(events).select("device_id").distinct()
-        summaries = read_batches(spark, self.path("log_summary"), before=batch_id + 1)
+        summaries = self.summaries(spark, batch_id + 1)
         fresh = device_stats_24h(summaries.join(touched, "device_id", "left_semi"), self.as_of)
         prev = read_batch(spark, self.path("device_stats_24h"), batch_id - 1)
         if prev is not None:
@@ -193,3 +199,13 @@ def latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The newest version of a snapshot read model (device_model,
     device_state, daily_stats_view)."""
     return newest_batch(spark, os.path.join(out_dir, name))
+
+
+def log_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The log summaries after all corrections."""
+    return ApplyEventBatches(out_dir).summaries(spark).drop("batch_id")
+
+
+def device_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All versions of the devices' attributes."""
+    return read_versioned(spark, os.path.join(out_dir, "device_history"))

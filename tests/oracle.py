@@ -16,7 +16,7 @@ from gaugeworks import catalog
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in catalog.TABLES:
+    for name in (*catalog.TABLES, "message_timings"):
         path = catalog.table_path(root, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -42,13 +42,13 @@ def run_dir():
 def test_ingest_stream_equals_batch_across_restart(spark, sf001, run_dir):
     msgs = catalog.load(spark, sf001, "sensor_messages")
     staging = os.path.join(run_dir, "staging")
-    land(msgs, staging, "seq", 4)
+    land(msgs, staging, "seq", 2)
     source = os.path.join(run_dir, "landing")
     os.makedirs(source)
     files = sorted(os.listdir(staging))
     devices = catalog.table_path(sf001, "devices")
     out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
-    for batch in (files[:2], files[2:]):
+    for batch in (files[:1], files[1:]):
         for f in batch:
             os.rename(os.path.join(staging, f), os.path.join(source, f))
         IS.run_ingest_stream(spark, source, devices, out, ck).awaitTermination()
@@ -171,7 +171,7 @@ def test_domain_events_applied_once_across_batches(spark, sf001, run_dir):
     want_stats = device_stats_24h(RM.enrich_log_events(events), "2025-12-29 00:00:00")
     assert want_stats.count() > 0
     assert stats.exceptAll(want_stats).count() == 0 and want_stats.exceptAll(stats).count() == 0
-    summaries = spark.read.parquet(os.path.join(out, "log_summary")).drop("batch_id", "created_at")
+    summaries = ES.log_summaries(spark, out).drop("created_at")
     batch_summaries = RM.enrich_log_events(events).drop("created_at")
     assert summaries.exceptAll(batch_summaries).count() == 0
     assert batch_summaries.exceptAll(summaries).count() == 0
