@@ -1,13 +1,15 @@
-"""A word bigram model of a corpus, kept as a trie in compact memory-mapped levels.
+"""A word trigram model of a corpus, kept as a trie in compact memory-mapped levels.
 
-The first level holds all words of the training texts, the second one each word's
-successors, as numbers relative to their context. Both are Elias-Fano sequences;
-the smoothed probabilities are quantised to a byte. The trie is cut into parts by
-the context's hash, which Spark tasks build side by side in the shared folder.
+One level holds all contexts of the training texts (single words and pairs of words),
+the next one each context's successors, as numbers relative to it. Both are Elias-Fano
+sequences; the smoothed probabilities are quantised to a byte. The trie is cut into
+parts by the context's hash, which Spark tasks build side by side in the shared folder,
+so the many continuations of a frequent word are dealt out by the word that follows it.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from dataclasses import dataclass
@@ -20,14 +22,16 @@ from pyspark.sql import types as T
 
 from gaugeworks.llm import elias_fano
 from gaugeworks.llm.storage import prepare, work_path
-from gaugeworks.llm.words import Words, blocks, split_words
+from gaugeworks.llm.words import Words, blocks, mix, split_words
 
 BEGIN, END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 DISCOUNT = 0.75
-PART_BYTES = 64_000_000     # of training text for each part of the trie
+PART_BYTES = 64_000_000     # of training text for each part of the trie's single words
+PAIR_PARTS = 4              # parts of word pairs for each part of single words
 _FLUSH = 2_000_000          # tokens that a task counts at a time
 _STEPS = 8                  # levels for each halving of a probability
-_LEVELS = ("words", "successors")
+_LEVELS = ("contexts", "successors")
+_PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -48,22 +52,38 @@ def _quantise(p: np.ndarray) -> np.ndarray:
 _PROBABILITY = np.append(2.0 ** (-np.arange(256) / _STEPS), 0.0)      # the last: not in the trie
 
 
-def _count(tokens: np.ndarray, parts: int):
-    """Counts of words and of their successors, a row for each part that has any."""
-    kinds, each, n = np.unique(tokens, return_inverse=True, return_counts=True)
-    inner = tokens[:-1] != END
-    pair, pair_n = np.unique((each[:-1][inner].astype(np.uint64) << np.uint64(32))
-                             | (tokens[1:][inner] & np.uint64(0xFFFFFFFF)), return_counts=True)
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token with the one after it."""
+    return mix(tokens[:-1] * _PAIR + tokens[1:])
+
+
+def _edges(kinds: np.ndarray, parts: int) -> list[int]:
+    """Where the contexts of each part begin in sorted hashes, and their end."""
+    return [0, *np.searchsorted(kinds, np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)), len(kinds)]
+
+
+def _count(context: np.ndarray, following: np.ndarray, inner: np.ndarray, parts: int, first_part: int):
+    """Counts of contexts and, where ``inner``, of their successors: a row for each
+    part that has any."""
+    kinds, each, n = np.unique(context, return_inverse=True, return_counts=True)
+    pair, pair_n = np.unique((each[inner].astype(np.uint64) << np.uint64(32))
+                             | (following[inner] & np.uint64(0xFFFFFFFF)), return_counts=True)
     first = np.searchsorted(pair >> np.uint64(32), np.arange(len(kinds) + 1))
-    edges = np.searchsorted(kinds, [(k << 64) // parts for k in range(1, parts)]) if parts > 1 else []
-    edges = [0, *edges, len(kinds)]
-    rows = [(k, kinds[a:b], n[a:b], np.diff(first[a:b + 1]), pair[first[a]:first[b]].astype(np.uint32),
+    edges = _edges(kinds, parts)
+    rows = [(first_part + k, kinds[a:b], n[a:b], np.diff(first[a:b + 1]), pair[first[a]:first[b]].astype(np.uint32),
              pair_n[first[a]:first[b]]) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
     return pa.RecordBatch.from_arrays(
         [pa.array([r[0] for r in rows], pa.int32()),
          *(pa.array([r[i].astype(t).tobytes() for r in rows], pa.binary())
            for i, t in enumerate((np.uint64, np.uint32, np.uint32, np.uint32, np.uint32), 1))],
-        ["part", "word", "n", "degree", "next", "next_n"])
+        ["part", "context", "n", "degree", "next", "next_n"])
+
+
+def _both_counts(tokens: np.ndarray, parts: int):
+    inner = tokens != END
+    yield _count(tokens, np.append(tokens[1:], END), inner, parts, 0)
+    whole = np.flatnonzero(inner[:-1] & inner[1:])
+    yield _count(_pairs(tokens)[whole], tokens[whole + 2], np.ones(len(whole), bool), PAIR_PARTS * parts, parts)
 
 
 def _counts(parts: int):
@@ -73,10 +93,10 @@ def _counts(parts: int):
             held.append(_tokens(split_words(texts))[0])
             size += len(held[-1])
             if size >= _FLUSH:
-                yield _count(np.concatenate(held), parts)
+                yield from _both_counts(np.concatenate(held), parts)
                 held, size = [], 0
         if held:
-            yield _count(np.concatenate(held), parts)
+            yield from _both_counts(np.concatenate(held), parts)
     return run
 
 
@@ -88,8 +108,13 @@ def _write(folder: str, arrays: dict[str, np.ndarray]) -> None:
     if not remote:
         os.makedirs(os.path.dirname(folder), exist_ok=True)
     local = tempfile.mkdtemp(dir=None if remote else os.path.dirname(folder))
-    for name, values in arrays.items():
-        np.save(os.path.join(local, name), values)
+    layout, at = {}, 0
+    with open(os.path.join(local, "values"), "wb") as out:
+        for name, values in arrays.items():
+            layout[name] = (at, values.dtype.str, len(values))
+            at += out.write(values.tobytes() + bytes(-values.nbytes % 8))
+    with open(os.path.join(local, "layout"), "w") as out:
+        json.dump(layout, out)
     if remote:
         from pyarrow import fs
         fs.copy_files(local, folder)
@@ -101,34 +126,34 @@ def _write(folder: str, arrays: dict[str, np.ndarray]) -> None:
                 raise
 
 
-def _build(folder: str, least: int):
+def _build(folder: str, parts: int):
     def run(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        word, each = np.unique(column("word", np.uint64), return_inverse=True)
+        context, each = np.unique(column("context", np.uint64), return_inverse=True)
         n = np.bincount(each, column("n", np.uint32)).astype(np.int64)
         key = ((np.repeat(each, column("degree", np.uint32)).astype(np.uint64) << np.uint64(32))
                | column("next", np.uint32))
         key, place = np.unique(key, return_inverse=True)
-        pairs = np.bincount(place, column("next_n", np.uint32)) if len(key) else np.zeros(0)
-        kept = pairs >= least
-        key, pairs = key[kept], pairs[kept]
-        context = (key >> np.uint64(32)).astype(np.int64)
-        share = (pairs - DISCOUNT) / n[context]
-        rest = 1 - np.bincount(context, share, len(word))
-        arrays = {"count": n.astype(np.uint32 if n.max() < 2 ** 32 else np.int64),
-                  "rest": _quantise(rest), "share": _quantise(share)}
-        for level, values, universe in zip(_LEVELS, (word >> np.uint64(1), key), (2 ** 63, len(word) << 32)):
+        times = np.bincount(place, column("next_n", np.uint32)) if len(key) else np.zeros(0)
+        owner = (key >> np.uint64(32)).astype(np.int64)
+        share = (times - DISCOUNT) / n[owner]
+        rest = 1 - np.bincount(owner, share, len(context))
+        arrays = {"rest": _quantise(rest), "share": _quantise(share)}
+        single = part < parts
+        if single:
+            arrays["count"] = n
+        for level, values, universe in zip(_LEVELS, (context >> np.uint64(1), key), (2 ** 63, len(context) << 32)):
             arrays |= {f"{level}-{k}": v for k, v in elias_fano.encode(values, universe).items()}
         _write(f"{folder}/{part}", arrays)
-        own = ~np.isin(word, [BEGIN])
+        own = (context != BEGIN) & single
         return pa.table({"part": pa.array([part], pa.int32()), "words": [int(own.sum())], "tokens": [int(n[own].sum())]})
     return run
 
 
 @dataclass
-class BigramModel:
-    """Where a trie lies, and its number of parts, different words and tokens."""
+class TrigramModel:
+    """Where a trie lies, and its number of parts of single words, different words and tokens."""
 
     folder: str
     parts: int
@@ -138,33 +163,33 @@ class BigramModel:
 
 class _Part:
     def __init__(self, folder: str):
-        load = lambda name: np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r")
-        self.count, self.rest, self.share = load("count"), load("rest"), load("share")
-        self.words, self.successors = (elias_fano.Sequence(
-            {k: load(f"{level}-{k}") for k in ("size", "high", "zeros", "low")}) for level in _LEVELS)
+        values = np.memmap(os.path.join(folder, "values"), np.uint8, "r").view(np.ndarray)
+        with open(os.path.join(folder, "layout")) as f:
+            arrays = {name: np.frombuffer(values, kind, n, at) for name, (at, kind, n) in json.load(f).items()}
+        self.count, self.rest, self.share = arrays.get("count"), arrays["rest"], arrays["share"]
+        self.contexts, self.successors = (elias_fano.Sequence(
+            {k: arrays[f"{level}-{k}"] for k in ("size", "high", "zeros", "low")}) for level in _LEVELS)
 
 
-def fit_bigrams(docs: DataFrame, least: int = 2) -> BigramModel:
-    """Count all of ``docs(text)`` and build the trie. Null texts count as empty.
-
-    Every word is kept with its count. Successors seen fewer than ``least`` times
-    are left to the smoothed word frequencies, with their share of the probability.
+def fit_trigrams(docs: DataFrame) -> TrigramModel:
+    """Count all words, pairs and triples of ``docs(text)`` and build the trie. Null
+    texts count as empty.
     """
     spark = docs.sparkSession
     prepare(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 << max(3, (size // PART_BYTES).bit_length())
-    folder = work_path(spark, "bigrams")
-    kinds = "part int, word binary, n binary, degree binary, next binary, next_n binary"
+    folder = work_path(spark, "trigrams")
+    kinds = "part int, context binary, n binary, degree binary, next binary, next_n binary"
     built = (docs.select("text").mapInArrow(_counts(parts), kinds).groupBy("part")
-             .applyInArrow(_build(folder, least), "part int, words long, tokens long")).collect()
-    return BigramModel(folder, parts, sum(r["words"] for r in built), sum(r["tokens"] for r in built))
+             .applyInArrow(_build(folder, parts), "part int, words long, tokens long")).collect()
+    return TrigramModel(folder, parts, sum(r["words"] for r in built), sum(r["tokens"] for r in built))
 
 
 class _Trie:
     """The parts of a model, mapped when they are first needed."""
 
-    def __init__(self, model: BigramModel):
+    def __init__(self, model: TrigramModel):
         self.model, self._open = model, {}
 
     def _part(self, k: int) -> _Part | None:
@@ -178,33 +203,43 @@ class _Trie:
             self._open[k] = _Part(folder) if os.path.exists(folder) else None
         return self._open[k]
 
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count in training of each token, and its probability after the one before."""
-        kinds, each = np.unique(tokens, return_inverse=True)
+    def _follow(self, contexts: np.ndarray, following: np.ndarray, parts: int, first_part: int):
+        """For each context and the token after it: the context's count (of single words
+        only), the share that it leaves to shorter contexts, and the token's own share."""
+        kinds, each = np.unique(contexts, return_inverse=True)
         count, rest = np.zeros(len(kinds), np.int64), np.ones(len(kinds))
-        pair, place = np.unique((each[:-1].astype(np.uint64) << np.uint64(32)) | (tokens[1:] & np.uint64(0xFFFFFFFF)),
+        pair, place = np.unique((each.astype(np.uint64) << np.uint64(32)) | (following & np.uint64(0xFFFFFFFF)),
                                 return_inverse=True)
         context, share = (pair >> np.uint64(32)).astype(np.int64), np.zeros(len(pair))
-        edges = [0, *(np.searchsorted(kinds, [np.uint64((k << 64) // self.model.parts) for k in range(1, self.model.parts)])),
-                 len(kinds)]
+        edges = _edges(kinds, parts)
         for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            part = self._part(k) if b > a else None
+            part = self._part(first_part + k) if b > a else None
             if part is None:
                 continue
-            at = part.words.find(kinds[a:b] >> np.uint64(1))
+            at = part.contexts.find(kinds[a:b] >> np.uint64(1))
             known = at >= 0
-            count[a:b][known], rest[a:b][known] = part.count[at[known]], _PROBABILITY[part.rest[at[known]]]
+            rest[a:b][known] = _PROBABILITY[part.rest[at[known]]]
+            if part.count is not None:
+                count[a:b][known] = part.count[at[known]]
             first, last = np.searchsorted(context, [a, b])
             own = np.flatnonzero(known[context[first:last] - a]) + first
             key = (at[context[own] - a].astype(np.uint64) << np.uint64(32)) | (pair[own] & np.uint64(0xFFFFFFFF))
             found = part.successors.find(key)
             share[own[found >= 0]] = _PROBABILITY[part.share[found[found >= 0]]]
-        alone = (count[each] + 1) / (self.model.tokens + self.model.words + 1)
-        p = np.append(0.0, share[place] + rest[each[:-1]] * alone[1:])
-        return count[each], alone, p
+        return count[each], rest[each], share[place]
+
+    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count in training of each token, its probability alone and after the two before."""
+        parts = self.model.parts
+        count, rest, share = self._follow(tokens, np.append(tokens[1:], END), parts, 0)
+        alone = (count + 1) / (self.model.tokens + self.model.words + 1)
+        p = np.append(0.0, share[:-1] + rest[:-1] * alone[1:])
+        _, rest, share = self._follow(_pairs(tokens)[:-1], tokens[2:], PAIR_PARTS * parts, parts)
+        p[2:] = share + rest * p[2:]
+        return count, alone, p
 
 
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """``docs`` with ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``word_score`` and ``score``: log10 probabilities of the whole text by single words
     and by the model. Columns of these names are replaced."""

@@ -43,7 +43,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probabilities of all documents under a model of six sevenths of them."""
     docs = _table(spark, root, "documents")
-    model = language_model.fit_bigrams(docs.where(_fold(7) != 2))
+    model = language_model.fit_trigrams(docs.where(_fold(7) != 2))
     scored = language_model.score_texts(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"),

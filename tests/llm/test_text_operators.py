@@ -157,7 +157,7 @@ def test_elias_fano_finds_exactly_what_it_holds():
 def test_language_model_scores(spark):
     texts = [None, "", "A b", "a b c a b", LONG, *["the cat sat on the mat"] * 20]
     docs = frame(spark, texts)
-    model = language_model.fit_bigrams(docs)
+    model = language_model.fit_trigrams(docs)
     words = lambda t: [*(t or "").encode().lower().split(), None]
     counts = collections.Counter(w for t in [*texts, "no id here at all", texts[0]] for w in words(t))
     assert (model.tokens, model.words) == (sum(counts.values()), len(counts))
@@ -171,6 +171,35 @@ def test_language_model_scores(spark):
     assert got[1]["score"] > got[2]["score"] and got[1]["score"] > got[1]["word_score"]
 
 
+def test_trigram_scores_equal_a_plain_model(spark):
+    rng = random.Random(3)
+    draw = lambda: " ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randrange(12)))
+    texts, new = [draw() for _ in range(150)], [draw() for _ in range(40)] + ["z a z", "", None, "h h h h"]
+    words = lambda t: ["<", *(t or "").split(), ">"]
+    after = collections.defaultdict(collections.Counter)
+    for w in map(words, texts):
+        for i in range(1, len(w)):
+            for context in {(), (w[i - 1],), tuple(w[max(0, i - 2):i])}:
+                after[context][w[i]] += 1
+    total, kinds = sum(after[()].values()), len(after[()])
+
+    def probability(context, word):
+        if not context:
+            return (after[()][word] + 1) / (total + kinds + 1)
+        seen, lower = after.get(context), probability(context[1:], word)
+        if not seen:
+            return lower
+        n = sum(seen.values())
+        return max(seen[word] - language_model.DISCOUNT, 0) / n + language_model.DISCOUNT * len(seen) / n * lower
+
+    model = language_model.fit_trigrams(frame(spark, texts))
+    docs = spark.createDataFrame(list(enumerate(new)), "doc_id long, text string")
+    for r in language_model.score_texts(docs, model).collect():
+        w = words(new[r["doc_id"]])
+        plain = sum(np.log10(probability(tuple(w[max(0, i - 2):i]), w[i])) for i in range(1, len(w)))
+        assert abs(r["score"] - plain) < 0.04 * (len(w) - 1)      # probabilities are kept in steps of 9%
+
+
 def test_languages_and_their_limits(spark):
     # Invented sentences in two languages.
     rows = [(i, " ".join(random.Random(i).choices(w, k=12)), lang) for i in range(80)
@@ -234,7 +263,7 @@ def test_personal_data_places_and_masks(spark):
 @pytest.mark.parametrize("run", [
     lambda d: near_duplicates.near_duplicates(d), lambda d: repeated_passages.remove_repeated_passages(d),
     lambda d: personal_data.find_personal_data(d), lambda d: personal_data.mask_personal_data(d),
-    lambda d: language_model.score_texts(d, language_model.fit_bigrams(d)),
+    lambda d: language_model.score_texts(d, language_model.fit_trigrams(d)),
     lambda d: language_id.identify_languages(d, language_id.fit_languages(d.withColumn("lang", F.lit("en"))))])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).collect() == []
