@@ -28,6 +28,7 @@ BEGIN, END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 DISCOUNT = 0.75
 PART_BYTES = 64_000_000     # of training text for each part of the trie's single words
 PAIR_PARTS = 4              # parts of word pairs for each part of single words
+WORD_BITS, PAIR_BITS = 63, 40       # of a context's hash within its part: unseen pairs pass for seen ones once in a million
 _FLUSH = 2_000_000          # tokens that a task counts at a time
 _STEPS = 8                  # levels for each halving of a probability
 _LEVELS = ("contexts", "successors")
@@ -62,6 +63,20 @@ def _edges(kinds: np.ndarray, parts: int) -> list[int]:
     return [0, *np.searchsorted(kinds, np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)), len(kinds)]
 
 
+def _short(context: np.ndarray, parts: int, first_part: int) -> np.ndarray:
+    """The leading bits of hashes after those that choose the part."""
+    return (context * np.uint64(parts)) >> np.uint64(64 - (PAIR_BITS if first_part else WORD_BITS))
+
+
+def _pack_rising(values: np.ndarray) -> bytes:
+    """Gaps between values, all first bytes, then all second ones and so on: these compress well."""
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _count(context: np.ndarray, following: np.ndarray, inner: np.ndarray, parts: int, first_part: int):
     """Counts of contexts and, where ``inner``, of their successors: a row for each
     part that has any."""
@@ -70,12 +85,11 @@ def _count(context: np.ndarray, following: np.ndarray, inner: np.ndarray, parts:
                              | (following[inner] & np.uint64(0xFFFFFFFF)), return_counts=True)
     first = np.searchsorted(pair >> np.uint64(32), np.arange(len(kinds) + 1))
     edges = _edges(kinds, parts)
-    rows = [(first_part + k, kinds[a:b], n[a:b], np.diff(first[a:b + 1]), pair[first[a]:first[b]].astype(np.uint32),
+    rows = [(first_part + k, _pack_rising(_short(kinds[a:b], parts, first_part)), n[a:b], np.diff(first[a:b + 1]), pair[first[a]:first[b]].astype(np.uint32),
              pair_n[first[a]:first[b]]) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
     return pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()),
-         *(pa.array([r[i].astype(t).tobytes() for r in rows], pa.binary())
-           for i, t in enumerate((np.uint64, np.uint32, np.uint32, np.uint32, np.uint32), 1))],
+        [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
+         *(pa.array([r[i].astype(np.uint32).tobytes() for r in rows], pa.binary()) for i in range(2, 6))],
         ["part", "context", "n", "degree", "next", "next_n"])
 
 
@@ -129,13 +143,13 @@ def _write(folder: str, arrays: dict[str, np.ndarray]) -> None:
 def _build(folder: str, parts: int):
     def run(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        context, each = np.unique(column("context", np.uint64), return_inverse=True)
-        n = np.bincount(each, column("n", np.uint32)).astype(np.int64)
-        key = ((np.repeat(each, column("degree", np.uint32)).astype(np.uint64) << np.uint64(32))
-               | column("next", np.uint32))
+        column = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
+        context, each = np.unique(np.concatenate([_unpack_rising(x) for x in table["context"].to_pylist()]),
+                                  return_inverse=True)
+        n = np.bincount(each, column("n")).astype(np.int64)
+        key = (np.repeat(each, column("degree")).astype(np.uint64) << np.uint64(32)) | column("next")
         key, place = np.unique(key, return_inverse=True)
-        times = np.bincount(place, column("next_n", np.uint32)) if len(key) else np.zeros(0)
+        times = np.bincount(place, column("next_n")) if len(key) else np.zeros(0)
         owner = (key >> np.uint64(32)).astype(np.int64)
         share = (times - DISCOUNT) / n[owner]
         rest = 1 - np.bincount(owner, share, len(context))
@@ -143,10 +157,11 @@ def _build(folder: str, parts: int):
         single = part < parts
         if single:
             arrays["count"] = n
-        for level, values, universe in zip(_LEVELS, (context >> np.uint64(1), key), (2 ** 63, len(context) << 32)):
+        for level, values, universe in zip(
+                _LEVELS, (context, key), (1 << (WORD_BITS if single else PAIR_BITS), len(context) << 32)):
             arrays |= {f"{level}-{k}": v for k, v in elias_fano.encode(values, universe).items()}
         _write(f"{folder}/{part}", arrays)
-        own = (context != BEGIN) & single
+        own = (context != _short(np.array([BEGIN]), parts, 0)) & single
         return pa.table({"part": pa.array([part], pa.int32()), "words": [int(own.sum())], "tokens": [int(n[own].sum())]})
     return run
 
@@ -216,7 +231,7 @@ class _Trie:
             part = self._part(first_part + k) if b > a else None
             if part is None:
                 continue
-            at = part.contexts.find(kinds[a:b] >> np.uint64(1))
+            at = part.contexts.find(_short(kinds[a:b], parts, first_part))
             known = at >= 0
             rest[a:b][known] = _PROBABILITY[part.rest[at[known]]]
             if part.count is not None:
