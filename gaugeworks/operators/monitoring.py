@@ -1,5 +1,5 @@
 """Checks on stored readings: implausible values and repeats, alert rules, and
-readings whose change events were lost."""
+readings whose change events were lost, and devices that fell silent."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import ts_literal
 from .events import MAX_FAILURES, attempt_summary
 
 #: Plausible values of each measure, bounds included.
@@ -93,3 +94,29 @@ def trace_events(logs: DataFrame, outbox: DataFrame, attempts: DataFrame, consum
             .join(known, "aggregate_id", "left")
             .select("log_id", "device_id", F.coalesce("written", F.lit(0)).cast("long").alias("outbox_count"),
                     state.alias("state")))
+
+
+def silent_devices(devices: DataFrame, logs: DataFrame, as_of, hours: float = 24) -> DataFrame:
+    """Periods of more than ``hours`` in which a registered device sent no reading up
+    to ``as_of``; one that still lasts has no ``silent_until``. Devices never heard
+    from have one row without times.
+
+    Two readings in the same stretch of ``hours`` are never further apart than that,
+    so the first and last reading of each stretch are enough to find every period.
+    """
+    width, now = int(hours * 3_600_000_000), ts_literal(as_of)
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    order = Window.partitionBy("device_id").orderBy("stretch")
+    heard = (logs.where(F.col("timestamp") <= now)
+             .groupBy("device_id", F.floor(micros("timestamp") / F.lit(width)).alias("stretch"))
+             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("silent_from"))
+             .select("device_id", "silent_from", F.lead("first").over(order).alias("silent_until")))
+    periods = (heard.withColumn("until", F.coalesce("silent_until", now))
+               .withColumn("length", micros("until") - micros("silent_from")))
+    # The newest stretch of each device stays for now, to tell quiet devices from unknown ones.
+    silent = F.col("length") > width
+    return (devices.select("device_id", "status")
+            .join(periods.where(silent | F.col("silent_until").isNull()), "device_id", "left")
+            .where(F.col("length").isNull() | silent)
+            .select("device_id", "status", "silent_from", "silent_until",
+                    (F.col("length") / 3.6e9).alias("silent_hours")))

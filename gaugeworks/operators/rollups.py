@@ -7,7 +7,7 @@ partial row per map task rather than a hot reduce partition.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,37 @@ def device_stats_24h(logs: DataFrame, as_of, hours: int = 24) -> DataFrame:
                  F.count(F.lit(1)).alias("reading_count")))
 
 
+HOUR_SUMS = ("device_id string, hour timestamp_ntz, readings long, temperatures long, temperature_sum decimal(15,2), "
+             "temperature_min decimal(5,2), temperature_max decimal(5,2), humidities long, humidity_sum decimal(15,2)")
+
+
+def hour_sums(logs: DataFrame) -> DataFrame:
+    """Mergeable sums of the readings of each device and clock hour, as :data:`HOUR_SUMS`."""
+    return (logs.groupBy("device_id", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temperatures"),
+                 F.sum("temperature").alias("temperature_sum"), F.min("temperature").alias("temperature_min"),
+                 F.max("temperature").alias("temperature_max"), F.count("humidity").alias("humidities"),
+                 F.sum("humidity").alias("humidity_sum")))
+
+
+def stats_from_hours(sums: DataFrame, logs: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
+    """The result of :func:`device_stats_24h` from :func:`hour_sums`, of which an hour may
+    have several rows with its ``date``. Of ``logs`` only the readings between the start
+    of the window and the next full hour are read."""
+    since = as_of - timedelta(hours=hours)
+    full = since.replace(minute=0, second=0, microsecond=0)
+    full += timedelta(hours=full < since)
+    edge = logs.where((F.col("timestamp") >= ts_literal(since)) & (F.col("timestamp") < ts_literal(full)))
+    whole = sums.where((F.col("date") >= F.lit(full.date())) & (F.col("hour") >= ts_literal(full)))
+    names = [c.split()[0] for c in HOUR_SUMS.split(", ")]
+    mean = lambda total, n: F.when(F.sum(n) > 0, (F.sum(total).cast("decimal(15,2)") / F.sum(n)).cast("double"))
+    return (whole.select(*names).unionByName(hour_sums(edge)).groupBy("device_id")
+            .agg(mean("temperature_sum", "temperatures").alias("avg_temperature_24h"),
+                 F.min("temperature_min").alias("min_temperature_24h"),
+                 F.max("temperature_max").alias("max_temperature_24h"),
+                 mean("humidity_sum", "humidities").alias("avg_humidity_24h"), F.sum("readings").alias("reading_count")))
+
+
 def missing_dates(logs: DataFrame, stats: DataFrame) -> DataFrame:
     """Dates with readings and no statistics row for any device, ascending."""
     have = stats.select("date").distinct()

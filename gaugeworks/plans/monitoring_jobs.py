@@ -12,11 +12,12 @@ from .. import catalog
 from ..functions.columns import stable_id, ts_literal, uuid_text
 from ..operators import analytics as A
 from ..operators import events as E
+from ..operators import latency as L
 from ..operators import monitoring as MO
 from ..operators.merge import append_missing, table_exists, write_table
 from ..session import durable, work_dir
 from ..streaming.sinks import newest_batch, write_batch
-from .defaults import RUN_TS_TEXT
+from .defaults import AS_OF, AS_OF_TEXT, RUN_TS_TEXT
 from .event_jobs import OUTBOX_STATUS_SQL
 
 
@@ -131,3 +132,35 @@ SELECT log_id, device_id, coalesce(n, 0) AS outbox_count,
 FROM logs LEFT JOIN o ON o.aggregate_id = CAST(log_id AS VARCHAR)
           LEFT JOIN c ON c.aggregate_id = CAST(log_id AS VARCHAR)
 """
+
+
+def find_silent_devices(spark: SparkSession, root: str, hours: float = 24) -> DataFrame:
+    """When registered devices sent nothing for over ``hours``: whom to check, and what data is missing."""
+    return MO.silent_devices(_t(spark, root, "devices"), _t(spark, root, "logs"), AS_OF, hours)
+
+
+FIND_SILENT_DEVICES_SQL = f"""
+WITH r AS (
+  SELECT device_id, timestamp AS silent_from, lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp) AS silent_until
+  FROM logs WHERE timestamp <= TIMESTAMP '{AS_OF_TEXT}'),
+p AS (SELECT *, epoch_us(coalesce(silent_until, TIMESTAMP '{AS_OF_TEXT}')) - epoch_us(silent_from) AS length FROM r)
+SELECT device_id, status, silent_from, silent_until, length / 3.6e9 AS silent_hours
+FROM devices JOIN p USING (device_id) WHERE length > 24 * 3600000000
+UNION ALL
+SELECT device_id, status, NULL, NULL, NULL FROM devices WHERE device_id NOT IN (SELECT device_id FROM r)
+"""
+
+
+def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Processing times of device messages by hour of arrival and overall: does ingest keep up?"""
+    return L.ingest_latency(_t(spark, root, "message_timings"), _t(spark, root, "sensor_messages"))
+
+
+INGEST_LATENCY_SQL = """
+WITH m AS (SELECT seq, date_trunc('hour', min(arrival_ts)) AS hour FROM sensor_messages GROUP BY seq),
+j AS (SELECT m.seq, m.hour, t.duration_ms AS d
+      FROM m LEFT JOIN (FROM message_timings WHERE duration_ms IS NOT NULL AND NOT isnan(duration_ms)) t USING (seq))
+SELECT CAST(hour AS TIMESTAMP) AS hour, count(DISTINCT seq) AS message_count, count(d) AS timing_count, avg(d) AS avg_ms,
+       quantile_disc(d, 0.5) AS p50_ms, quantile_disc(d, 0.95) AS p95_ms, quantile_disc(d, 0.99) AS p99_ms, max(d) AS max_ms
+FROM j GROUP BY GROUPING SETS ((hour), ())
+"""

@@ -1,9 +1,11 @@
 """Checks on stored readings, with small tables made up for the tests."""
 
+import random
 from decimal import Decimal
 
 from gaugeworks.operators import monitoring as MO
 from gaugeworks.operators.analytics import metric_correlation_summary
+from gaugeworks.operators.latency import ingest_latency, percentiles
 from gaugeworks.plans import feed_file_jobs, monitoring_jobs
 
 
@@ -69,3 +71,38 @@ def test_reruns_change_nothing(spark, sf0001, tmp_path):
     assert feed_file_jobs.import_reading_files(spark, sf0001, str(tmp_path / "import")).count() == lines > 0
     rejected = spark.read.parquet(str(tmp_path / "import" / "quarantine")).count()
     assert lines + rejected == spark.read.parquet(f"{sf0001}/csv_readings.parquet").count()
+
+
+def test_silence_is_longer_than_the_limit(spark):
+    day = "2025-10-0{} {}".format
+    logs = _logs(spark, [
+        (1, "a", day(1, "00:00:00"), 1, 1, 1), (2, "a", day(1, "00:00:00"), 1, 1, 1),
+        (3, "a", day(2, "00:00:00"), 1, 1, 1),                 # exactly a day later: no silence
+        (4, "a", day(3, "00:00:01"), 1, 1, 1),                 # a second more
+        (5, "a", day(9, "00:00:00"), 1, 1, 1),                 # after the time of the report
+        (6, "b", day(3, "12:00:00"), 1, 1, 1), (7, "c", day(9, "00:00:00"), 1, 1, 1), (8, "x", day(1, "00:00:00"), 1, 1, 1)])
+    devices = spark.createDataFrame([(d, None) for d in "abcd"], "device_id string, status string")
+    found = lambda as_of, hours=24: sorted(
+        (r["device_id"], *[t and str(t)[8:] for t in (r["silent_from"], r["silent_until"])], r["silent_hours"])
+        for r in MO.silent_devices(devices, logs, as_of, hours).collect())
+    quiet = [("c", None, None, None), ("d", None, None, None)]
+    late = ("a", "02 00:00:00", "03 00:00:01", 24 + 1 / 3600)
+    assert found(day(4, "00:00:01")) == [late, *quiet]
+    assert found(day(4, "12:00:01")) == [late, ("a", "03 00:00:01", None, 36.0), ("b", "03 12:00:00", None, 24 + 1 / 3600), *quiet]
+    assert len(found(day(4, "00:00:01"), 0.5)) == 6
+    assert MO.silent_devices(devices.limit(0), logs, day(4, "00:00:01")).isEmpty()
+
+
+def test_percentiles_of_close_repeated_and_extreme_values(spark):
+    rng = random.Random(1)
+    groups = {"close": [1 + rng.random() / 1e4 for _ in range(500)], "same": [7.5] * 40, "one": [0.0],
+              "wide": [rng.choice([-5.0, 1e15, float("inf"), rng.random() * 1e5]) for _ in range(333)]}
+    values = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "group string, value double")
+    got = {(r["group"], r["percent"]): r["value"] for r in percentiles(values).collect()}
+    assert got == {(g, p): sorted(vs)[-(-len(vs) * p // 100) - 1] for g, vs in groups.items() for p in (50, 95, 99)}
+
+
+def test_latency_without_messages_is_one_total(spark):
+    timings = spark.createDataFrame([(1, 1, 2.0)], "timing_id long, seq long, duration_ms double")
+    messages = spark.createDataFrame([], "seq long, arrival_ts timestamp_ntz")
+    assert [tuple(r) for r in ingest_latency(timings, messages).collect()] == [(None, 0, 0, *[None] * 5)]
