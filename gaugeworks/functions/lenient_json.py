@@ -120,3 +120,8 @@ def describe_payloads(bodies: pd.Series, topics: pd.Series) -> pd.DataFrame:
     """Vectorised entry point for a pandas UDF returning a struct."""
     rows = [{k: _storable(v) for k, v in describe(b, t).items()} for b, t in zip(bodies, topics)]
     return pd.DataFrame(rows)
+
+
+def replace_topics(bodies: pd.Series, topics: pd.Series) -> pd.Series:
+    """JSON objects with ``mqtt_topic`` set; of a repeated key the last value counts."""
+    return pd.Series([json.dumps(json.loads(b) | {"mqtt_topic": t}) for b, t in zip(bodies, topics)], dtype=object)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import iso_text
-from ..functions.lenient_json import MEASURE_KEYS, READING_KEYS, describe_payloads
+from ..functions.lenient_json import MEASURE_KEYS, READING_KEYS, describe_payloads, replace_topics
 from ..functions.loose_values import safe_float, safe_int, text_or_json
 from ..session import ship_package
 
 SENSOR_FILTER = "iot/sensors/#"
+FORWARD_TOPIC = "iot_logs"
 
 # Stored column limits of a reading.
 DEVICE_ID_MAX_CHARS = 100
@@ -187,6 +188,27 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
         "seq", "topic", "arrival_ts", "body", "accepted", "reason", "device_key")
 
 
+@F.pandas_udf(T.StringType())
+def _replace_topics(bodies, topics):
+    return replace_topics(bodies, topics)
+
+
+def forwarded_records(accepted: DataFrame) -> DataFrame:
+    """``seq, topic, key, value, arrival_ts`` of accepted messages for the message log.
+
+    ``value`` is the message's JSON object with its topic as ``mqtt_topic``; ``key`` is
+    its device id if that is text, and null otherwise."""
+    ship_package(accepted.sparkSession)
+    read = accepted.withColumn("body", F.col("payload").cast("string")).withColumn("__v", _strict_value("body"))
+    fields = F.map_filter(F.col("__v").cast("map<string,variant>"), lambda k, _: k != F.lit("mqtt_topic"))
+    strict = F.to_json(F.map_concat(fields, F.create_map(F.lit("mqtt_topic"), F.col("topic").cast("variant"))))
+    key = F.when((F.col("device_id_kind") == "string") & (F.col("device_id_text") != ""), F.col("device_id_text"))
+    rows = lambda df, value: df.select("seq", F.lit(FORWARD_TOPIC).alias("topic"), key.alias("key"),
+                                       value.alias("value"), "arrival_ts")
+    return rows(read.where("__v is not null"), strict).unionByName(
+        rows(read.where("__v is null"), _replace_topics("body", "topic")))
+
+
 # ------------------------------------------------------------------ validation
 
 def validate(parsed: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from ..operators import ingest as I
 from ..operators import rate_limits as RL
 from ..operators.merge import append_missing, write_table
 from ..session import durable, ensure_checkpoint_dir, work_dir
-from .ingest import ingest_messages
+from ..sources.records import append_log_records, decode_log_records
+from .ingest import ingest_messages, limit_messages
 from .ingest import ingestion_metrics as metrics_of
 
 
@@ -49,6 +50,19 @@ def quarantined_messages(spark, root, table=None):
     return append_missing(_run(spark, root).quarantined, table or work_dir(spark, "quarantine"), "seq")
 
 
+def forward_messages(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Append every message that both rate limits admit to the message log at ``log`` (a
+    fresh work folder if not given), and return the log's records. A rerun adds only new ones."""
+    ensure_checkpoint_dir(spark)
+    accepted = durable(I.parse_messages(I.filter_topic(_messages(spark, root))).where("accepted").select(
+        "seq", "topic", "payload", "arrival_ts", "device_key", "device_id_kind", "device_id_text"))
+    _, both = limit_messages(accepted)
+    records = I.forwarded_records(accepted.join(both.where("admitted").select("seq"), "seq", "left_semi"))
+    written = append_log_records(records.withColumnsRenamed({"seq": "offset", "arrival_ts": "timestamp"}),
+                                 log or work_dir(spark, "message_log"))
+    return decode_log_records(written).select(F.col("offset").alias("seq"), "topic", "key", "value")
+
+
 def filter_topic(spark, root):
     return I.filter_topic(_messages(spark, root))
 
