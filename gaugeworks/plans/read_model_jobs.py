@@ -20,8 +20,9 @@ from .oracle_sql import exact_mean_double_sql
 from .reports import DAILY_STATS_SQL
 
 
-#: What identifies a row of each read model.
-KEYS = {"log_summary": ["log_id"], "device_summary": ["device_id"], "daily_stats_view": ["device_id", "date"]}
+#: What identifies a row of each written table.
+KEYS = {"devices": ["device_id"], "log_summary": ["log_id"], "device_summary": ["device_id"],
+        "daily_stats_view": ["device_id", "date"]}
 
 
 def _t(spark, root, name):
