@@ -1,5 +1,7 @@
 """Jobs that write tables: what they store, and that a rerun adds nothing."""
 
+import json
+
 from gaugeworks.plans import event_jobs, ingest_jobs, read_model_jobs
 
 
@@ -46,3 +48,20 @@ def test_registry_write_adds_one_event_per_applied_record(spark, sf0001, tmp_pat
         assert events.count() == changed.count() > 0
         assert changed.join(devices, changed["aggregate_id"] == devices["device_id"], "left_anti").isEmpty()
         assert events.where("payload is null or event_id is null").isEmpty()
+
+
+def test_registry_write_inserts_new_devices_and_keeps_creation_times(spark, sf0001, tmp_path):
+    # The device events are made up for the test.
+    (spark.read.parquet(f"{sf0001}/devices.parquet").limit(3).write.parquet(str(tmp_path / "devices.parquet")))
+    known = spark.read.parquet(str(tmp_path / "devices.parquet")).orderBy("device_id").collect()
+    events = [(seq, json.dumps({"device_id": device, "device_name": name, "device_type": "co2"}))
+              for seq, device, name in ((1, "new", "first"), (2, "new", "last"), (3, known[0]["device_id"], "renamed"))]
+    (spark.createDataFrame(events, "seq long, data string").selectExpr(
+        "concat('e', seq) event_id", "'device.updated' event_type", "'device' aggregate_type", "'x' aggregate_id",
+        "timestamp_ntz'2025-11-01 00:00:00' event_ts", "'test' service", "data",
+        "named_struct('version', '1', 'correlation_id', '', 'schema_version', '1') metadata", "seq")
+     .write.parquet(str(tmp_path / "domain_events.parquet")))
+    rows = {r["device_id"]: r for r in read_model_jobs.upsert_devices(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert len(rows) == 4 and rows["new"]["device_name"] == "last"
+    assert rows[known[0]["device_id"]]["device_name"] == "renamed"
+    assert all(rows[d["device_id"]]["created_at"] == d["created_at"] for d in known)
