@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from gaugeworks.operators import analytics as A
 from gaugeworks.operators import events as E
+from gaugeworks.operators import feeds
 from gaugeworks.operators import rollups as R
 
 LOG_SCHEMA = ("log_id long, device_id string, timestamp timestamp_ntz, temperature decimal(5,2), "
@@ -80,3 +81,17 @@ def test_empty_table_has_a_total(spark):
     logs = spark.createDataFrame([], LOG_SCHEMA)
     assert [tuple(r) for r in A.log_counts(logs).collect()] == [(None, 0)]
     assert [tuple(r) for r in A.temperature_stats(logs).collect()] == [(None, None, None, None)]
+
+
+def test_spans_of_a_subscription_do_not_overlap(spark):
+    # Made up for the test: the second subscribe is stamped before the first one ends.
+    times = [(1, "subscribe", 0), (2, "unsubscribe", 10), (3, "subscribe", 5), (4, "unsubscribe", 20), (5, "subscribe", 15)]
+    actions = (spark.createDataFrame(times, "seq long, action string, m int")
+               .selectExpr("seq", "'c' connection_id", "'d' device_id", "action",
+                           "timestamp_ntz'2025-10-01 00:00:00' + make_interval(0, 0, 0, 0, 0, m, 0) action_ts"))
+    spans = sorted((r["start_ts"].minute, r["end_ts"] and r["end_ts"].minute)
+                   for r in feeds.subscription_intervals(actions).collect())
+    assert spans == [(0, 10), (10, 20), (20, None)]
+    logs = actions.selectExpr("seq log_id", "device_id", "action_ts created_at")
+    plan = feeds.fan_out(logs, actions)
+    assert plan.count() == plan.distinct().count() == 5
