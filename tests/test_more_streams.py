@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks import catalog
+from gaugeworks import catalog, schemas
 from gaugeworks.operators import analytics as A
 from gaugeworks.operators import events as E
 from gaugeworks.operators import feeds as FD
@@ -17,6 +17,7 @@ from gaugeworks.sources.records import decode_records
 from gaugeworks.streaming import feeds_stream as FS
 from gaugeworks.streaming import files_stream as FILES
 from gaugeworks.streaming import rollups_stream as RS
+from gaugeworks.streaming.sinks import stream_source
 from test_streams import land
 
 AS_OF = "2025-12-30 12:00:00"
@@ -115,3 +116,14 @@ def test_subscriptions_stream(spark, sf001, run_dir):
     table = os.path.join(run_dir, "subs")
     FS.run_subscriptions_stream(spark, src, table, os.path.join(run_dir, "ck")).awaitTermination()
     _same(FS.active_subscriptions_table(spark, table), FD.active_subscriptions(actions))
+
+
+def test_a_backlog_of_many_files_takes_one_batch(spark, tmp_path):
+    source, seen = str(tmp_path / "actions"), []
+    (spark.range(12).selectExpr("id seq", "'c' connection_id", "'d' device_id", "'subscribe' action",
+                                "timestamp_ntz'2025-10-01 00:00:00' action_ts")
+     .repartition(6).write.parquet(source))
+    (stream_source(spark, source, schemas.SUBSCRIPTION_ACTIONS, files_per_batch=None).writeStream
+     .foreachBatch(lambda batch, _: seen.append(batch.count())).trigger(availableNow=True)
+     .option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination())
+    assert seen == [12]
