@@ -184,7 +184,7 @@ class ApplyEventBatches:
 
 
 def run_apply_events_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 1, processed_at=None, as_of=None):
+                            files_per_batch: int | None = 1, processed_at=None, as_of=None):
     from .feeds_stream import domain_event_stream
     return (domain_event_stream(spark, source_dir, files_per_batch).writeStream
             .foreachBatch(ApplyEventBatches(out_dir, processed_at, as_of))
