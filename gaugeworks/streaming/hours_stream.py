@@ -18,7 +18,7 @@ def _write_hours(table: str):
     return write
 
 
-def run_hours_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_batch: int = 1):
+def run_hours_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_batch: int | None = 1):
     """Add the sums of the readings landing in ``source_dir`` to ``table``. Each batch
     writes its own sums only; late readings add to the hours that they belong to."""
     ship_package(spark)
