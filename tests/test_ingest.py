@@ -190,3 +190,16 @@ def test_value_json_of_loose_values(spark, sf001):
         obj = json.loads(bytes(msgs[r["seq"]]["payload"]).decode("utf-8"))
         value = obj[r["field"]]
         assert json.loads(r["value_json"]) == value or (value != value)
+
+
+def test_each_payload_is_parsed_once_whatever_is_filtered(spark):
+    # Made-up messages; the second is one that only the lenient parser reads.
+    rows = [(1, "iot/sensors/a", b'{"device_id": "a", "temperature": 1.5}', None),
+            (2, "iot/sensors/a", b'{"device_id": "a", "temperature": NaN}', None)]
+    messages = spark.createDataFrame(rows, "seq long, topic string, payload binary, arrival_ts timestamp_ntz")
+    found = I.parse_messages(messages).where("accepted and temperature_kind = 'number' and device_id_text = 'a'")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the strict rows and once to find the others, which alone reach the lenient parser.
+    assert plan.count("parseJson") == 2 and plan.count("_describe_lenient(") == 1
+    assert plan.index("_describe_lenient(") < plan.rindex("parseJson")
+    assert sorted(r["seq"] for r in found.collect()) == [1, 2]
