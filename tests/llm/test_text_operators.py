@@ -234,6 +234,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up insults, each in a few texts of many, stand for rare toxic words.
+    rng = random.Random(9)
+    rows = [(i, " ".join([*(f"w{rng.randrange(50)}" for _ in range(6)), *([f"zurgl{i // 20 % 700}"] * (i % 2))]), i % 2)
+            for i in range(14_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    languages = language_id.fit_languages(docs.limit(0).withColumn("lang", F.lit("xx")))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), languages, 100_000)
+    insults = split_words([" ".join(f"zurgl{k}" for k in range(700)).encode()]).hash
+    odds = model.embedding[1 + (insults % np.uint64(toxicity.BUCKETS - 1)).astype(int), 0]
+    assert (odds > 2.5).all()
+    got = toxicity.score_toxicity(docs, model, languages).where("(toxicity >= 0.5) = (toxic = 1)")
+    assert got.count() > 13_800
+
+
 def test_threshold_of_a_balanced_sample_fits_the_whole_table():
     rng = np.random.default_rng(7)
     toxic = (np.arange(40_000) % 40 == 0).astype(float)
