@@ -68,13 +68,23 @@ def _short(context: np.ndarray, parts: int, first_part: int) -> np.ndarray:
     return (context * np.uint64(parts)) >> np.uint64(64 - (PAIR_BITS if first_part else WORD_BITS))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones and so on, compressed, after their size."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _pack_rising(values: np.ndarray) -> bytes:
-    """Gaps between values, all first bytes, then all second ones and so on: these compress well."""
-    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return _pack(np.diff(values, prepend=np.uint64(0)))
 
 
 def _unpack_rising(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
 
 def _count(context: np.ndarray, following: np.ndarray, inner: np.ndarray, parts: int, first_part: int):
@@ -89,7 +99,7 @@ def _count(context: np.ndarray, following: np.ndarray, inner: np.ndarray, parts:
              pair_n[first[a]:first[b]]) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
     return pa.RecordBatch.from_arrays(
         [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
-         *(pa.array([r[i].astype(np.uint32).tobytes() for r in rows], pa.binary()) for i in range(2, 6))],
+         *(pa.array([_pack(r[i].astype(np.uint32)) for r in rows], pa.binary()) for i in range(2, 6))],
         ["part", "context", "n", "degree", "next", "next_n"])
 
 
@@ -143,7 +153,7 @@ def _write(folder: str, arrays: dict[str, np.ndarray]) -> None:
 def _build(folder: str, parts: int):
     def run(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        column = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
+        column = lambda name: np.concatenate([_unpack(x, np.uint32) for x in table[name].to_pylist()])
         context, each = np.unique(np.concatenate([_unpack_rising(x) for x in table["context"].to_pylist()]),
                                   return_inverse=True)
         n = np.bincount(each, column("n")).astype(np.int64)
