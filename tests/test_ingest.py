@@ -203,3 +203,19 @@ def test_each_payload_is_parsed_once_whatever_is_filtered(spark):
     assert plan.count("parseJson") == 2 and plan.count("_describe_lenient(") == 1
     assert plan.index("_describe_lenient(") < plan.rindex("parseJson")
     assert sorted(r["seq"] for r in found.collect()) == [1, 2]
+
+
+def test_only_the_fields_asked_for_are_worked_out(spark, sf001):
+    from gaugeworks.plans import ingest_jobs
+    merged = ingest_jobs.merge_metadata(spark, sf001)
+    assert "temperature_kind" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    parsed = I.parse_messages(I.distinct_messages(catalog.load(spark, sf001, "sensor_messages"))).where("accepted")
+    want = I.validate(parsed).where("valid").select("seq", "metadata_merged").collect()
+    assert sorted((r["seq"], r["result"]) for r in merged.collect()) == sorted(map(tuple, want))
+
+
+def test_messages_are_shuffled_once_for_both_parsers(spark, sf001):
+    from gaugeworks.plans import ingest_jobs
+    rows = ingest_jobs.normalize_readings(spark, sf001)
+    assert rows.collect()
+    assert "ReusedExchange" in rows._jdf.queryExecution().executedPlan().toString()
